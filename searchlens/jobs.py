@@ -7,12 +7,19 @@ written. Everything else returns a lazily planned DataFrame.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.config import BUCKET_TABLE, DASHBOARD_TABLE, DEFAULT, USAGE_TABLE, SearchConfig
-from searchlens.plans import attribution, dashboard, refresh, search_base as sb, usage, volume
+from searchlens.plans import (
+    approx, attribution, audits, dashboard, funnels, intents, orders, refresh, search_base as sb, terms,
+    usage, usage_analytics, volume,
+)
+from searchlens.plans.refresh import USAGE_PARTITIONING
 from searchlens.session import target_root
-from searchlens.sources.tables import Inputs, read_materialized, replace_table
+from searchlens.sources.schemas import TERM_DASHBOARD, USAGE_RATE
+from searchlens.sources.tables import Inputs, read_materialized, replace_partitions, replace_table, table_exists
 
 
 def _inputs(spark: SparkSession, input_dir: str) -> Inputs:
@@ -23,6 +30,16 @@ def _base(i: Inputs, cfg: SearchConfig = DEFAULT) -> DataFrame:
     return sb.search_base(i.search_events, i.districts, cfg)
 
 
+def _kept(i: Inputs, cfg: SearchConfig = DEFAULT) -> DataFrame:
+    return sb.kept_searches(i.search_events, cfg)
+
+
+def _orders(i: Inputs, cfg: SearchConfig = DEFAULT, with_value: bool = False) -> DataFrame:
+    return attribution.attributed_orders(i.attributions, i.deliveries if with_value else None, i.vertical_stores, cfg)
+
+
+# Core builds --------------------------------------------------------------------------------
+
 def search_base_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """The cleaned search log."""
     return _base(_inputs(spark, input_dir))
@@ -63,17 +80,15 @@ def intents_ready_check_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def attributed_orders_job(spark: SparkSession, input_dir: str) -> DataFrame:
-    i = _inputs(spark, input_dir)
-    return attribution.attributed_orders(i.attributions, i.deliveries, i.vertical_stores)
+    return _orders(_inputs(spark, input_dir), with_value=True)
 
 
 def _usage_written(spark: SparkSession, input_dir: str, cfg: SearchConfig) -> DataFrame:
     i = _inputs(spark, input_dir)
-    orders = attribution.attributed_orders(i.attributions, None, i.vertical_stores, cfg)
-    rows = usage.usage_rate(i.visitors, _base(i, cfg), orders, i.usage_archive, cfg)
+    rows = usage.usage_rate(i.visitors, _base(i, cfg), _orders(i, cfg), i.usage_archive, cfg)
     root = target_root(spark)
-    replace_table(rows, root, USAGE_TABLE)
-    return read_materialized(spark, root, USAGE_TABLE)
+    replace_table(rows, root, USAGE_TABLE, USAGE_PARTITIONING)
+    return read_materialized(spark, root, USAGE_TABLE, USAGE_RATE)
 
 
 def usage_rate_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -94,7 +109,7 @@ def _dashboard_written(spark: SparkSession, input_dir: str, cfg: SearchConfig) -
     buckets = read_materialized(spark, root, BUCKET_TABLE)
     rows = dashboard.term_dashboard(_base(i, cfg), buckets, i.term_intents, i.dashboard_archive, cfg)
     replace_table(rows, root, DASHBOARD_TABLE)
-    return read_materialized(spark, root, DASHBOARD_TABLE)
+    return read_materialized(spark, root, DASHBOARD_TABLE, TERM_DASHBOARD)
 
 
 def term_dashboard_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -109,3 +124,285 @@ def term_dashboard_approx_job(spark: SparkSession, input_dir: str) -> DataFrame:
 def daily_refresh_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """The daily batch; returns one report row per table."""
     return refresh.daily_refresh(_inputs(spark, input_dir), target_root(spark))
+
+
+def refresh_rerun_after_stop_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stop a daily refresh midway through a table write, then rerun it from the start."""
+    return refresh.rerun_after_stop(_inputs(spark, input_dir), target_root(spark))
+
+
+def usage_rate_incremental_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace only the last four days of the usage table; returns the table's contents."""
+    i = _inputs(spark, input_dir)
+    root = target_root(spark)
+    if not table_exists(spark, root, USAGE_TABLE):
+        _usage_written(spark, input_dir, DEFAULT)
+    lo, hi = usage_analytics.refresh_window(i.visitors)
+    recent = usage_analytics.usage_for_days(i.visitors, _base(i), _orders(i), i.usage_archive, lo, hi)
+    replace_partitions(recent, root, USAGE_TABLE, USAGE_PARTITIONING)
+    return read_materialized(spark, root, USAGE_TABLE, USAGE_RATE)
+
+
+# Funnels ------------------------------------------------------------------------------------
+
+def term_funnel_daily_job(spark, input_dir):
+    return funnels.term_funnel_daily(_base(_inputs(spark, input_dir)))
+
+
+def term_funnel_totals_job(spark, input_dir):
+    return funnels.term_funnel_totals(_base(_inputs(spark, input_dir)))
+
+
+def country_funnel_daily_job(spark, input_dir):
+    return funnels.country_funnel_daily(_base(_inputs(spark, input_dir)))
+
+
+def origin_mix_daily_job(spark, input_dir):
+    return funnels.origin_mix_daily(_base(_inputs(spark, input_dir)))
+
+
+def logged_out_share_daily_job(spark, input_dir):
+    return funnels.logged_out_share_daily(_base(_inputs(spark, input_dir)))
+
+
+def search_type_mix_daily_job(spark, input_dir):
+    return funnels.search_type_mix_daily(_base(_inputs(spark, input_dir)))
+
+
+def zero_result_rate_daily_job(spark, input_dir):
+    return funnels.zero_result_rate_daily(_base(_inputs(spark, input_dir)))
+
+
+def search_hour_profile_job(spark, input_dir):
+    return funnels.search_hour_profile(_base(_inputs(spark, input_dir)))
+
+
+def funnel_by_bucket_daily_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    base = _base(i)
+    return funnels.funnel_by_bucket_daily(base, volume.volume_buckets(base))
+
+
+# Term analytics -----------------------------------------------------------------------------
+
+def term_variants_job(spark, input_dir):
+    return terms.term_variants(_kept(_inputs(spark, input_dir)))
+
+
+def term_variant_clusters_job(spark, input_dir):
+    from searchlens.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return terms.term_variant_clusters(_kept(_inputs(spark, input_dir)))
+
+
+def parent_term_narrowing_job(spark, input_dir):
+    return terms.parent_term_narrowing(_kept(_inputs(spark, input_dir)))
+
+
+def reformulation_pairs_job(spark, input_dir):
+    return terms.reformulation_pairs(_base(_inputs(spark, input_dir)))
+
+
+def session_depth_job(spark, input_dir):
+    return terms.session_depth(_base(_inputs(spark, input_dir)))
+
+
+def term_rank_daily_job(spark, input_dir):
+    return terms.term_rank_daily(_base(_inputs(spark, input_dir)))
+
+
+def new_terms_daily_job(spark, input_dir):
+    return terms.new_terms_daily(_base(_inputs(spark, input_dir)))
+
+
+def term_trend_weekly_job(spark, input_dir):
+    return terms.term_trend_weekly(_base(_inputs(spark, input_dir)))
+
+
+def emerging_terms_job(spark, input_dir):
+    return terms.emerging_terms(_base(_inputs(spark, input_dir)), last_day=date(2024, 1, 31))
+
+
+def top_zero_result_terms_job(spark, input_dir):
+    return terms.top_zero_result_terms(_base(_inputs(spark, input_dir)))
+
+
+def zero_result_terms_by_district_job(spark, input_dir):
+    return terms.zero_result_terms_by_district(_base(_inputs(spark, input_dir)))
+
+
+def mean_click_position_job(spark, input_dir):
+    return terms.mean_click_position(_base(_inputs(spark, input_dir)))
+
+
+def click_position_histogram_job(spark, input_dir):
+    return terms.click_position_histogram(_base(_inputs(spark, input_dir)))
+
+
+def device_search_frequency_job(spark, input_dir):
+    return terms.device_search_frequency(_base(_inputs(spark, input_dir)))
+
+
+def searcher_retention_job(spark, input_dir):
+    return terms.searcher_retention(_base(_inputs(spark, input_dir)))
+
+
+def bucket_migration_job(spark, input_dir):
+    return volume.bucket_migration(_base(_inputs(spark, input_dir)),
+                                   (date(2023, 11, 1), date(2023, 11, 28)), (date(2024, 1, 4), date(2024, 1, 31)))
+
+
+# Intents ------------------------------------------------------------------------------------
+
+def intent_mix_daily_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return intents.intent_mix_daily(_base(i), i.term_intents)
+
+
+def intent_funnel_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return intents.intent_funnel(_base(i), i.term_intents)
+
+
+def item_store_share_daily_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    base = _base(i)
+    return intents.item_store_share_daily(base, volume.volume_buckets(base), i.term_intents)
+
+
+def intent_coverage_gap_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return intents.intent_coverage_gap(volume.volume_buckets(_base(i)), i.term_intents)
+
+
+def intent_case_conflicts_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return intents.intent_case_conflicts(i.term_intents, volume.term_sessions(_base(i)))
+
+
+def term_intents_quality_job(spark, input_dir):
+    return intents.term_intents_quality(_inputs(spark, input_dir).term_intents)
+
+
+# Audits -------------------------------------------------------------------------------------
+
+def filter_drop_audit_job(spark, input_dir):
+    return audits.filter_drop_audit(_inputs(spark, input_dir).search_events)
+
+
+def duplicate_search_events_job(spark, input_dir):
+    return audits.duplicate_search_events(_inputs(spark, input_dir).search_events)
+
+
+def search_date_mismatch_job(spark, input_dir):
+    return audits.search_date_mismatch(_inputs(spark, input_dir).search_events)
+
+
+def district_match_audit_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return audits.district_match_audit(_kept(i), i.districts)
+
+
+def uncountable_searches_daily_job(spark, input_dir):
+    return audits.uncountable_searches_daily(_kept(_inputs(spark, input_dir)))
+
+
+def visitor_quality_job(spark, input_dir):
+    return audits.visitor_quality(_inputs(spark, input_dir).visitors)
+
+
+def vertical_store_line_conflicts_job(spark, input_dir):
+    return audits.vertical_store_line_conflicts(_inputs(spark, input_dir).vertical_stores)
+
+
+# Orders -------------------------------------------------------------------------------------
+
+def attributed_gmv_by_feature_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return orders.attributed_gmv_by_feature(i.attributions, i.deliveries)
+
+
+def attributed_gmv_by_business_line_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return orders.attributed_gmv_by_business_line(i.attributions, i.deliveries, i.vertical_stores)
+
+
+def unmatched_attribution_orders_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return orders.unmatched_attribution_orders(i.attributions, i.deliveries)
+
+
+def split_cart_deliveries_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return orders.split_cart_deliveries(i.deliveries, i.attributions)
+
+
+def search_to_order_latency_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return orders.search_to_order_latency(i.attributions, _base(i))
+
+
+def term_order_value_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return orders.term_order_value(_base(i), _orders(i), i.deliveries)
+
+
+def gmv_quantiles_approx_job(spark, input_dir):
+    return orders.gmv_quantiles_approx(_orders(_inputs(spark, input_dir), with_value=True))
+
+
+# Usage analytics ----------------------------------------------------------------------------
+
+def usage_ratios_daily_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return usage_analytics.usage_ratios_daily(i.visitors, _base(i), _orders(i))
+
+
+def district_search_penetration_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    return usage_analytics.district_search_penetration(i.visitors, _base(i))
+
+
+def _usage_rows(i: Inputs) -> DataFrame:
+    return usage.usage_rate(i.visitors, _base(i), _orders(i), i.usage_archive)
+
+
+def usage_monthly_rollup_job(spark, input_dir):
+    return usage_analytics.usage_monthly_rollup(_usage_rows(_inputs(spark, input_dir)))
+
+
+def usage_anomaly_flags_job(spark, input_dir):
+    return usage_analytics.usage_anomaly_flags(_usage_rows(_inputs(spark, input_dir)))
+
+
+def archive_overlap_job(spark, input_dir):
+    i = _inputs(spark, input_dir)
+    live = usage.usage_live(i.visitors, _base(i), _orders(i))
+    return usage_analytics.archive_overlap(live, i.usage_archive)
+
+
+def dashboard_weekly_rollup_job(spark, input_dir):
+    return usage_analytics.dashboard_weekly_rollup(term_dashboard_job(spark, input_dir))
+
+
+# Approximate --------------------------------------------------------------------------------
+
+def distinct_searchers_daily_approx_job(spark, input_dir):
+    return approx.distinct_searchers_daily_approx(_base(_inputs(spark, input_dir)))
+
+
+def heavy_hitter_terms_approx_job(spark, input_dir):
+    return approx.heavy_hitter_terms_approx(_base(_inputs(spark, input_dir)))
+
+
+def weekly_term_reach_approx_job(spark, input_dir):
+    return approx.weekly_term_reach_approx(_base(_inputs(spark, input_dir)))
+
+
+def weekly_visitors_approx_job(spark, input_dir):
+    return approx.weekly_visitors_approx(_inputs(spark, input_dir).visitors)
+
+
+def result_count_quantiles_approx_job(spark, input_dir):
+    return approx.result_count_quantiles_approx(_base(_inputs(spark, input_dir)))

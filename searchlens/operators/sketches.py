@@ -1,0 +1,49 @@
+"""Mergeable frequency sketch for heavy hitters.
+
+Each task counts its rows exactly and keeps its ``k`` most frequent values;
+a dropped value occurred at most ``m`` times in that task, where ``m`` is the
+k-th largest count (0 when fewer than ``k`` values occurred). Adding ``m``
+for every task that dropped a value gives an estimate that never undercounts
+and overcounts by at most the sum of the ``m``, which is at most N / k.
+Only ``k`` rows per task are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SCHEMA = "value string, delta long, floor long, n long"
+
+
+def _local_summary(k: int):
+    def summarize(batches):
+        counts: Counter = Counter()
+        for pdf in batches:
+            counts.update(pdf["value"].value_counts().to_dict())
+        top = counts.most_common(k)
+        floor = top[-1][1] if len(counts) > k else 0
+        n = sum(counts.values())
+        rows = [(v, c - floor, 0, 0) for v, c in top]
+        rows.append((None, 0, floor, n))
+        yield pd.DataFrame(rows, columns=["value", "delta", "floor", "n"])
+    return summarize
+
+
+def frequent_values(values: DataFrame, column: str, k: int) -> DataFrame:
+    """Upper-bound counts of the candidate frequent values of a non-NULL column.
+
+    Returns ``value, estimate, n`` where ``estimate - true count`` lies in
+    [0, n / k] and every value whose true count exceeds n / k is a candidate.
+    """
+    summary = values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).mapInPandas(
+        _local_summary(k), _SCHEMA)
+    totals = summary.where(F.col("value").isNull()).agg(
+        F.sum("floor").alias("_floor"), F.sum("n").alias("n"))
+    candidates = summary.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("delta").alias("_delta"))
+    # totals is a single row, so the cross join only attaches two scalars.
+    return candidates.crossJoin(F.broadcast(totals)).select(
+        "value", (F.col("_delta") + F.col("_floor")).alias("estimate"), "n")

@@ -1,50 +1,112 @@
-"""Reference SQL (DuckDB dialect) of the core builds, for tests as oracles.
+"""Reference SQL (DuckDB dialect) of the builds and analytics, for tests as oracles.
 
 Each statement reads only the raw input tables registered as views under
-their own names and states in the plainest form what the Spark plan
-computes with its hand-shaped plans.
+their own names, and states in the plainest form (one window, one
+three-way join, one ``COUNT(DISTINCT ...)`` per measure) what the Spark plans
+compute with their hand-shaped plans.
 """
 
 from __future__ import annotations
 
+from searchlens.plans import audits, funnels, intents, orders, terms, usage_analytics
 from searchlens.plans.attribution import ATTRIBUTED_ORDERS_BODY_SQL, ATTRIBUTED_ORDERS_SQL
 from searchlens.plans.dashboard import DASHBOARD_LIVE_BODY_SQL
-from searchlens.plans.search_base import SEARCH_BASE_SQL, with_search_base
+from searchlens.plans.search_base import SEARCH_BASE_SQL, with_kept, with_search_base
 from searchlens.plans.usage import USAGE_LIVE_BODY_SQL
-from searchlens.plans.volume import TERM_VOLUME_BODY_SQL, VOLUME_BUCKETS_BODY_SQL
+from searchlens.plans.volume import BUCKET_MIGRATION_BODY_SQL, TERM_VOLUME_BODY_SQL, VOLUME_BUCKETS_BODY_SQL
 
-TERM_VOLUME_SQL = with_search_base(f", {TERM_VOLUME_BODY_SQL} SELECT * FROM term_volume")
 
-VOLUME_BUCKETS_SQL = with_search_base(f", {VOLUME_BUCKETS_BODY_SQL} SELECT * FROM volume_buckets")
+def _with(*ctes: str, body: str) -> str:
+    return with_search_base(", " + ", ".join(ctes) + " " + body)
 
+
+def _base_only(body: str) -> str:
+    return with_search_base(body)
+
+
+_USAGE_CTE = "usage AS (SELECT * FROM usage_live UNION ALL SELECT * FROM usage_archive)"
+_DASHBOARD_CTE = "dashboard AS (SELECT * FROM dashboard_live UNION ALL BY NAME SELECT * FROM dashboard_archive)"
+_UNIQUE_CREDITED = ("unique_credited AS (SELECT * FROM (" + ATTRIBUTED_ORDERS_BODY_SQL.split("credited AS (", 1)[1]
+                    .split("), credited_since AS", 1)[0].replace("FROM attributions a", "FROM (SELECT DISTINCT * FROM attributions) a")
+                    + ") WHERE event_date >= DATE '2023-11-01')")
+
+TERM_VOLUME_SQL = _with(TERM_VOLUME_BODY_SQL, body="SELECT * FROM term_volume")
+VOLUME_BUCKETS_SQL = _with(VOLUME_BUCKETS_BODY_SQL, body="SELECT * FROM volume_buckets")
 INTENTS_READY_CHECK_SQL = (
     "SELECT CAST(CASE WHEN count(*) > 0 THEN 0 ELSE -1 END AS INTEGER) AS return_code "
-    "FROM (SELECT 1 FROM term_intents LIMIT 1)"
-)
-
-USAGE_RATE_SQL = with_search_base(
-    f", {ATTRIBUTED_ORDERS_BODY_SQL}, {USAGE_LIVE_BODY_SQL} "
-    "SELECT * FROM usage_live UNION ALL SELECT * FROM usage_archive")
-
-USAGE_LIVE_SQL = with_search_base(f", {ATTRIBUTED_ORDERS_BODY_SQL}, {USAGE_LIVE_BODY_SQL} SELECT * FROM usage_live")
-
-TERM_DASHBOARD_SQL = with_search_base(
-    f", {VOLUME_BUCKETS_BODY_SQL}, {DASHBOARD_LIVE_BODY_SQL} "
-    "SELECT * FROM dashboard_live UNION ALL BY NAME SELECT * FROM dashboard_archive")
-
-DASHBOARD_LIVE_SQL = with_search_base(
-    f", {VOLUME_BUCKETS_BODY_SQL}, {DASHBOARD_LIVE_BODY_SQL} SELECT * FROM dashboard_live")
-
-DAILY_REFRESH_SQL = with_search_base(
-    f", {ATTRIBUTED_ORDERS_BODY_SQL}, {USAGE_LIVE_BODY_SQL}, {VOLUME_BUCKETS_BODY_SQL}, {DASHBOARD_LIVE_BODY_SQL} "
-    "SELECT 'search_vol_bucket_base_new' AS table_name, 'written' AS status, count(*) AS row_count FROM volume_buckets "
-    "UNION ALL SELECT 'search_state_usage_rate_new', 'written', "
-    "(SELECT count(*) FROM usage_live) + (SELECT count(*) FROM usage_archive) "
-    "UNION ALL SELECT 'state_search_dashboard_new', 'written', "
-    "(SELECT count(*) FROM dashboard_live) + (SELECT count(*) FROM dashboard_archive)")
-
-__all__ = [
-    "SEARCH_BASE_SQL", "TERM_VOLUME_SQL", "VOLUME_BUCKETS_SQL", "INTENTS_READY_CHECK_SQL",
-    "ATTRIBUTED_ORDERS_SQL", "USAGE_RATE_SQL", "USAGE_LIVE_SQL", "TERM_DASHBOARD_SQL",
-    "DASHBOARD_LIVE_SQL", "DAILY_REFRESH_SQL",
-]
+    "FROM (SELECT 1 FROM term_intents LIMIT 1)")
+USAGE_LIVE_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, body="SELECT * FROM usage_live")
+USAGE_RATE_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, _USAGE_CTE, body="SELECT * FROM usage")
+DASHBOARD_LIVE_SQL = _with(VOLUME_BUCKETS_BODY_SQL, DASHBOARD_LIVE_BODY_SQL, body="SELECT * FROM dashboard_live")
+TERM_DASHBOARD_SQL = _with(VOLUME_BUCKETS_BODY_SQL, DASHBOARD_LIVE_BODY_SQL, _DASHBOARD_CTE, body="SELECT * FROM dashboard")
+DAILY_REFRESH_SQL = _with(
+    ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, VOLUME_BUCKETS_BODY_SQL, DASHBOARD_LIVE_BODY_SQL,
+    body="SELECT 'search_vol_bucket_base_new' AS table_name, 'written' AS status, count(*) AS row_count FROM volume_buckets "
+         "UNION ALL SELECT 'search_state_usage_rate_new', 'written', "
+         "(SELECT count(*) FROM usage_live) + (SELECT count(*) FROM usage_archive) "
+         "UNION ALL SELECT 'state_search_dashboard_new', 'written', "
+         "(SELECT count(*) FROM dashboard_live) + (SELECT count(*) FROM dashboard_archive)")
+
+BUCKET_MIGRATION_SQL = _with(BUCKET_MIGRATION_BODY_SQL.lstrip().rstrip(), body="").replace(", \nfirst_rows", ", first_rows")
+
+TERM_FUNNEL_DAILY_SQL = _base_only(funnels.TERM_FUNNEL_DAILY_BODY)
+TERM_FUNNEL_TOTALS_SQL = _base_only(funnels.TERM_FUNNEL_TOTALS_BODY)
+COUNTRY_FUNNEL_DAILY_SQL = _base_only(funnels.COUNTRY_FUNNEL_DAILY_BODY)
+ORIGIN_MIX_DAILY_SQL = _base_only(funnels.ORIGIN_MIX_DAILY_BODY)
+LOGGED_OUT_SHARE_DAILY_SQL = _base_only(funnels.LOGGED_OUT_SHARE_DAILY_BODY)
+SEARCH_TYPE_MIX_DAILY_SQL = _base_only(funnels.SEARCH_TYPE_MIX_DAILY_BODY)
+ZERO_RESULT_RATE_DAILY_SQL = _base_only(funnels.ZERO_RESULT_RATE_DAILY_BODY)
+SEARCH_HOUR_PROFILE_SQL = _base_only(funnels.SEARCH_HOUR_PROFILE_BODY)
+FUNNEL_BY_BUCKET_DAILY_SQL = _with(VOLUME_BUCKETS_BODY_SQL, body=funnels.FUNNEL_BY_BUCKET_DAILY_BODY)
+
+TERM_VARIANTS_SQL = with_kept(terms.TERM_VARIANTS_BODY)
+PARENT_TERM_NARROWING_SQL = with_kept(terms.PARENT_TERM_NARROWING_BODY)
+REFORMULATION_PAIRS_SQL = _base_only(terms.REFORMULATION_PAIRS_BODY)
+SESSION_DEPTH_SQL = _base_only(terms.SESSION_DEPTH_BODY)
+TERM_RANK_DAILY_SQL = _base_only(terms.TERM_RANK_DAILY_BODY)
+NEW_TERMS_DAILY_SQL = _base_only(terms.NEW_TERMS_DAILY_BODY)
+TERM_TREND_WEEKLY_SQL = _base_only(terms.TERM_TREND_WEEKLY_BODY)
+EMERGING_TERMS_SQL = _base_only(terms.EMERGING_TERMS_BODY)
+TOP_ZERO_RESULT_TERMS_SQL = _base_only(terms.TOP_ZERO_RESULT_TERMS_BODY)
+ZERO_RESULT_TERMS_BY_DISTRICT_SQL = _base_only(terms.ZERO_RESULT_TERMS_BY_DISTRICT_BODY)
+MEAN_CLICK_POSITION_SQL = _base_only(terms.MEAN_CLICK_POSITION_BODY)
+CLICK_POSITION_HISTOGRAM_SQL = _base_only(terms.CLICK_POSITION_HISTOGRAM_BODY)
+DEVICE_SEARCH_FREQUENCY_SQL = _base_only(terms.DEVICE_SEARCH_FREQUENCY_BODY)
+SEARCHER_RETENTION_SQL = _with(terms.SEARCHER_RETENTION_BODY.removeprefix("WITH ").split("\nSELECT g.cohort_week")[0],
+                               body="SELECT g.cohort_week" + terms.SEARCHER_RETENTION_BODY.split("\nSELECT g.cohort_week")[1])
+
+INTENT_MIX_DAILY_SQL = _base_only(intents.INTENT_MIX_DAILY_BODY)
+INTENT_FUNNEL_SQL = _with(intents.INTENT_FUNNEL_BODY.removeprefix("WITH ").split("\nSELECT l.intent")[0],
+                          body="SELECT l.intent" + intents.INTENT_FUNNEL_BODY.split("\nSELECT l.intent")[1])
+ITEM_STORE_SHARE_DAILY_SQL = _with(VOLUME_BUCKETS_BODY_SQL, body=intents.ITEM_STORE_SHARE_DAILY_BODY)
+INTENT_COVERAGE_GAP_SQL = _with(VOLUME_BUCKETS_BODY_SQL, body=intents.INTENT_COVERAGE_GAP_BODY)
+INTENT_CASE_CONFLICTS_SQL = _with(TERM_VOLUME_BODY_SQL, body=intents.INTENT_CASE_CONFLICTS_BODY)
+TERM_INTENTS_QUALITY_SQL = intents.TERM_INTENTS_QUALITY_SQL
+
+FILTER_DROP_AUDIT_SQL = audits.FILTER_DROP_AUDIT_SQL
+DUPLICATE_SEARCH_EVENTS_SQL = audits.DUPLICATE_SEARCH_EVENTS_SQL
+SEARCH_DATE_MISMATCH_SQL = audits.SEARCH_DATE_MISMATCH_SQL
+DISTRICT_MATCH_AUDIT_SQL = with_kept(audits.DISTRICT_MATCH_AUDIT_BODY)
+UNCOUNTABLE_SEARCHES_DAILY_SQL = with_kept(audits.UNCOUNTABLE_SEARCHES_DAILY_BODY)
+VISITOR_QUALITY_SQL = audits.VISITOR_QUALITY_SQL
+VERTICAL_STORE_LINE_CONFLICTS_SQL = audits.VERTICAL_STORE_LINE_CONFLICTS_SQL
+
+ATTRIBUTED_GMV_BY_FEATURE_SQL = f"WITH {ATTRIBUTED_ORDERS_BODY_SQL} {orders.ATTRIBUTED_GMV_BY_FEATURE_BODY}"
+ATTRIBUTED_GMV_BY_BUSINESS_LINE_SQL = (
+    f"WITH {ATTRIBUTED_ORDERS_BODY_SQL}, "
+    + orders.ATTRIBUTED_GMV_BY_BUSINESS_LINE_BODY.removeprefix("WITH "))
+UNMATCHED_ATTRIBUTION_ORDERS_SQL = f"WITH {ATTRIBUTED_ORDERS_BODY_SQL} {orders.UNMATCHED_ATTRIBUTION_ORDERS_BODY}"
+SPLIT_CART_DELIVERIES_SQL = orders.SPLIT_CART_DELIVERIES_SQL
+SEARCH_TO_ORDER_LATENCY_SQL = _with(_UNIQUE_CREDITED, body=orders.SEARCH_TO_ORDER_LATENCY_BODY)
+TERM_ORDER_VALUE_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, orders.TERM_ORDER_VALUE_BODY.removeprefix("WITH ").split("\nSELECT l.search_term")[0],
+                             body="SELECT l.search_term" + orders.TERM_ORDER_VALUE_BODY.split("\nSELECT l.search_term")[1])
+
+USAGE_RATIOS_DAILY_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, body=usage_analytics.USAGE_RATIOS_DAILY_BODY)
+DISTRICT_SEARCH_PENETRATION_SQL = _base_only(usage_analytics.DISTRICT_SEARCH_PENETRATION_BODY)
+USAGE_MONTHLY_ROLLUP_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, _USAGE_CTE,
+                                 body=usage_analytics.USAGE_MONTHLY_ROLLUP_BODY)
+USAGE_ANOMALY_FLAGS_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, _USAGE_CTE,
+                                body=usage_analytics.USAGE_ANOMALY_FLAGS_BODY)
+ARCHIVE_OVERLAP_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, body=usage_analytics.ARCHIVE_OVERLAP_BODY)
+DASHBOARD_WEEKLY_ROLLUP_SQL = _with(VOLUME_BUCKETS_BODY_SQL, DASHBOARD_LIVE_BODY_SQL, _DASHBOARD_CTE,
+                                    body=usage_analytics.DASHBOARD_WEEKLY_ROLLUP_BODY)

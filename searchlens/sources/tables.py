@@ -70,7 +70,7 @@ def table_path(target_root: str, name: str) -> str:
     return f"{target_root.rstrip('/')}/{name}"
 
 
-def replace_table(df: DataFrame, target_root: str, name: str) -> str:
+def replace_table(df: DataFrame, target_root: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
     """Create or wholly replace output table ``name`` under ``target_root``.
 
     Spark's overwrite first clears the folder, including anything a stopped
@@ -79,10 +79,32 @@ def replace_table(df: DataFrame, target_root: str, name: str) -> str:
     it is being replaced can see it empty, as with any non-transactional table.
     """
     path = table_path(target_root, name)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        # One shuffle so each partition folder gets its files from one task.
+        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
-def read_materialized(spark: SparkSession, target_root: str, name: str) -> DataFrame:
-    """Read back an output table that an earlier build wrote."""
-    return spark.read.parquet(table_path(target_root, name))
+def replace_partitions(df: DataFrame, target_root: str, name: str, partition_by: tuple[str, ...]) -> str:
+    """Replace only the partitions of ``name`` that ``df`` has rows for; the rest stay untouched."""
+    path = table_path(target_root, name)
+    (df.repartition(*partition_by).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    return path
+
+
+def read_materialized(spark: SparkSession, target_root: str, name: str, schema=None) -> DataFrame:
+    """Read back an output table that an earlier build wrote, columns in ``schema`` order if given."""
+    if schema is None:
+        return spark.read.parquet(table_path(target_root, name))
+    df = spark.read.schema(schema).parquet(table_path(target_root, name))
+    return df.select(*schema.fieldNames())
+
+
+def table_exists(spark: SparkSession, target_root: str, name: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(target_root, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(table_path(target_root, name) + "/_SUCCESS"))
