@@ -3,9 +3,9 @@
 Every visitor row matches all of its device's searches and, independently,
 all of its device's credited checkouts on the same day; a device with m
 searches and n checkouts would become m x n joined rows. Every measure is a
-distinct count or a sum of distinct values, so the searches and checkouts are
-aggregated against the visitor keys separately and merged per group, which
-gives the same answer without the product.
+distinct count or a sum of distinct values, so searches and checkouts are
+stacked rather than joined to each other, which gives the same answer
+without the product.
 """
 
 from __future__ import annotations
@@ -15,13 +15,22 @@ from pyspark.sql import functions as F
 
 from searchlens.config import DEFAULT, SearchConfig
 from searchlens.functions.columns import STORE_SEARCH, composite_key, event_day, is_flag_set, is_zero_result
-from searchlens.operators.counting import (
-    APPROX, combine_on_keys, distinct_count, distinct_id_counts, distinct_value_sum, summed,
-)
+from searchlens.operators.items import ItemMeasures
 from searchlens.sources.schemas import USAGE_KEYS, USAGE_MEASURES
 
 KEYS = list(USAGE_KEYS)
 
+MEASURES = ItemMeasures(
+    counts=("daily_visits", "visit_w_search_session", "search_sessions", "daily_search_order_devices",
+            "nv_search_traffic"),
+    sums=("first_clicked_position_sum", "first_converted_position_sum"),
+    flags={"search_clicked_sessions": "search_sessions", "search_converted_sessions": "search_sessions",
+           "search_null_sessions": "search_sessions"},
+    primary="daily_visits",
+)
+# Measures that the approximate mode estimates with HyperLogLog; the rest stay exact.
+APPROX_MEASURES = ("daily_visits", "visit_w_search_session", "search_sessions")
+
 
 def visitor_days(visitors: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
     """Distinct (group keys, device, day) of visitors since the cutover."""
@@ -49,55 +58,41 @@ def usage_live(
     orders: DataFrame,
     cfg: SearchConfig = DEFAULT,
 ) -> DataFrame:
-    """Live usage rows: one per group of the five visitor keys, NULL keys included."""
+    """Live usage rows: one per group of the five visitor keys, NULL keys included.
+
+    Searches and checkouts are stacked into one activity table keyed by device
+    and day, joined once to the visitor days, and all ten measures come out of
+    one two-step aggregation of distinct items.
+    """
     vd = visitor_days(visitors, cfg)
-    searches = search_rows(base).where(F.col("device_id").isNotNull())
-    # Searched device-days and ordering device-days, deduplicated before the joins.
-    search_days = searches.select("device_id", "dte").distinct().withColumn("_searched", F.lit(1))
-    order_rows = orders.select(
+    day_key = composite_key(F.col("device_id"), F.col("dte"))
+    searches = search_rows(base).where(F.col("device_id").isNotNull()).withColumn("_search", F.lit(True))
+    checkouts = orders.where(F.col("device_id").isNotNull()).select(
         "device_id", F.col("event_date").alias("dte"),
         composite_key(F.col("conversion_event_session_id"), F.col("device_id"),
-                      F.col("new_vertical_store_id")).alias("_nv"))
-    order_days = order_rows.select("device_id", "dte").distinct().withColumn("_ordered", F.lit(1))
-
-    visits = (vd.join(search_days, ["device_id", "dte"], "left")
-              .join(order_days, ["device_id", "dte"], "left")
-              .groupBy(*KEYS)
-              .agg(F.count("*").alias("daily_visits"),
-                   F.count("_searched").alias("visit_w_search_session"),
-                   F.count("_ordered").alias("daily_search_order_devices")))
-
-    matched = vd.join(searches, ["device_id", "dte"], "inner")
-    sessions = distinct_id_counts(
-        matched, KEYS, "search_id",
-        flags={
-            "search_clicked_sessions": is_flag_set(F.col("is_search_clicked")),
-            "search_converted_sessions": is_flag_set(F.col("is_search_converted")),
-            "search_null_sessions": F.col("_store_null"),
-        },
-        method=cfg.method, rsd=cfg.rsd)
-    clicked_pos = distinct_value_sum(
-        matched, KEYS, F.when(is_flag_set(F.col("is_search_clicked")), F.col("first_clicked_position")),
-        "first_clicked_position_sum")
-    converted_pos = distinct_value_sum(
-        matched, KEYS, F.when(is_flag_set(F.col("is_search_converted")), F.col("first_converted_position")),
-        "first_converted_position_sum")
-    nv = distinct_count(vd.join(order_rows, ["device_id", "dte"], "inner"), KEYS, F.col("_nv"), "nv_search_traffic")
-
-    frames = [visits, sessions, clicked_pos, converted_pos, nv]
-    merge = {m: summed(m) for m in USAGE_MEASURES}
-    merge["first_clicked_position_sum"] = summed("first_clicked_position_sum", None)
-    merge["first_converted_position_sum"] = summed("first_converted_position_sum", None)
-    if cfg.method == APPROX:
-        # Approximate visit counts come from HyperLogLog sketches of the same values.
-        approx_visits = vd.join(search_days, ["device_id", "dte"], "left").groupBy(*KEYS).agg(
-            F.approx_count_distinct(composite_key(F.col("device_id"), F.col("dte")), cfg.rsd).alias("_dv"),
-            F.approx_count_distinct(F.when(F.col("_searched") == 1, composite_key(F.col("device_id"), F.col("dte"))),
-                                    cfg.rsd).alias("_vs"))
-        frames.append(approx_visits)
-        merge["daily_visits"] = summed("_dv")
-        merge["visit_w_search_session"] = summed("_vs")
-    out = combine_on_keys(KEYS, frames, merge)
+                      F.col("new_vertical_store_id")).alias("_nv"),
+        F.lit(True).alias("_order"))
+    activity = searches.unionByName(checkouts, allowMissingColumns=True)
+    # Inner join: adaptive execution can split a hot device-day on either side.
+    matched = activity.join(vd, ["device_id", "dte"], "inner")
+    clicked = is_flag_set(F.col("is_search_clicked"))
+    converted = is_flag_set(F.col("is_search_converted"))
+    search = F.coalesce(F.col("_search"), F.lit(False))
+    order = F.coalesce(F.col("_order"), F.lit(False))
+    activity_items = MEASURES.explode(matched, KEYS, {
+        "search_sessions": F.when(search, F.col("search_id")),
+        "visit_w_search_session": F.when(search, day_key),
+        "daily_search_order_devices": F.when(order, day_key),
+        "nv_search_traffic": F.when(order, F.col("_nv")),
+        "first_clicked_position_sum": F.when(search & clicked, F.col("first_clicked_position")),
+        "first_converted_position_sum": F.when(search & converted, F.col("first_converted_position")),
+    }, {
+        "search_clicked_sessions": clicked,
+        "search_converted_sessions": converted,
+        "search_null_sessions": F.col("_store_null"),
+    })
+    visit_items = MEASURES.explode(vd, KEYS, {"daily_visits": day_key})
+    out = MEASURES.measure([activity_items, visit_items], KEYS, cfg.method, cfg.rsd, APPROX_MEASURES)
     return out.select(*KEYS, *USAGE_MEASURES)
 
 
