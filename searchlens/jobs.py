@@ -406,3 +406,66 @@ def weekly_visitors_approx_job(spark, input_dir):
 
 def result_count_quantiles_approx_job(spark, input_dir):
     return approx.result_count_quantiles_approx(_base(_inputs(spark, input_dir)))
+
+
+# Streams ------------------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str, input_dir: str) -> tuple[str, str]:
+    """Stable output and checkpoint folders of one stream over one input folder, so a rerun resumes."""
+    import hashlib
+
+    from searchlens.session import checkpoint_root
+
+    digest = hashlib.sha1(input_dir.rstrip("/").encode()).hexdigest()[:12]
+    return (f"{target_root(spark)}/streams/{name}-{digest}", f"{checkpoint_root(spark)}/{name}-{digest}")
+
+
+def _run_stream(spark, name, input_dir, start, columns, **kw) -> DataFrame:
+    from searchlens.streaming.jobs import run_to_end
+
+    out, ck = _stream_paths(spark, name, input_dir)
+    run_to_end(start(spark, input_dir, output_path=out, checkpoint_path=ck, **kw))
+    return spark.read.parquet(out).select(*columns)
+
+
+def search_base_stream_job(spark, input_dir):
+    """Stream the search log through the cleaning rules into an append-only base table."""
+    from searchlens.streaming.jobs import start_search_base_stream
+
+    return _run_stream(spark, "search_base_stream", input_dir, start_search_base_stream, sb.BASE_COLUMNS)
+
+
+def attributed_orders_stream_job(spark, input_dir):
+    from searchlens.streaming.jobs import start_attributed_orders_stream
+
+    return _run_stream(spark, "attributed_orders_stream", input_dir, start_attributed_orders_stream,
+                       attribution.ORDER_COLUMNS)
+
+
+def term_volume_stream_job(spark, input_dir):
+    from searchlens.streaming.jobs import start_term_volume_stream
+
+    return _run_stream(spark, "term_volume_stream", input_dir, start_term_volume_stream,
+                       ["search_term", "search_sessions"])
+
+
+def hourly_search_volume_stream_job(spark, input_dir):
+    from searchlens.streaming.jobs import start_hourly_search_volume_stream
+
+    return _run_stream(spark, "hourly_search_volume_stream", input_dir, start_hourly_search_volume_stream,
+                       ["window_start", "platform", "searches", "search_sessions"])
+
+
+def term_dashboard_stream_job(spark, input_dir):
+    """Live dashboard maintained from the search stream, over the bucket table written first."""
+    from searchlens.streaming.jobs import start_term_dashboard_stream
+
+    buckets = volume_buckets_job(spark, input_dir)
+    return _run_stream(spark, "term_dashboard_stream", input_dir, start_term_dashboard_stream,
+                       list(dashboard.KEYS) + list(dashboard.DASHBOARD_MEASURES), buckets=buckets)
+
+
+def usage_rate_stream_job(spark, input_dir):
+    from searchlens.streaming.jobs import start_usage_rate_stream
+
+    return _run_stream(spark, "usage_rate_stream", input_dir, start_usage_rate_stream, USAGE_RATE.fieldNames())

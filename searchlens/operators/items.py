@@ -79,10 +79,19 @@ class ItemMeasures:
         approx_kinds = [self.kind(n) for n in approx]
         kind = F.col("kind")
         exact_part = items.where(~kind.isin(approx_kinds)) if approx_kinds else items
-        deduped = exact_part.groupBy(*keys, "kind", "item", "value").agg(
-            *[F.max(F.col(f)).alias(f) for f in self.flags])
+        deduped = self.dedupe(exact_part, keys)
         if approx_kinds:
             deduped = deduped.unionByName(items.where(kind.isin(approx_kinds)))
+        return self.finish(deduped, keys, approx, rsd)
+
+    def dedupe(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per (group, kind, item, value), its flags OR-ed together."""
+        return items.groupBy(*keys, "kind", "item", "value").agg(*[F.max(F.col(f)).alias(f) for f in self.flags])
+
+    def finish(self, deduped: DataFrame, keys: Sequence[str], approx: set[str] | frozenset = frozenset(),
+               rsd: float = 0.05) -> DataFrame:
+        """Add deduplicated items up per group."""
+        kind = F.col("kind")
         item = F.col("item")
         aggs = []
         for name in self.counts:

@@ -110,3 +110,13 @@ USAGE_ANOMALY_FLAGS_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL,
 ARCHIVE_OVERLAP_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, body=usage_analytics.ARCHIVE_OVERLAP_BODY)
 DASHBOARD_WEEKLY_ROLLUP_SQL = _with(VOLUME_BUCKETS_BODY_SQL, DASHBOARD_LIVE_BODY_SQL, _DASHBOARD_CTE,
                                     body=usage_analytics.DASHBOARD_WEEKLY_ROLLUP_BODY)
+
+# Streams end with exactly the rows of their batch counterparts (live rows only, no archives).
+SEARCH_BASE_STREAM_SQL = SEARCH_BASE_SQL
+ATTRIBUTED_ORDERS_STREAM_SQL = ATTRIBUTED_ORDERS_SQL
+TERM_VOLUME_STREAM_SQL = _with(TERM_VOLUME_BODY_SQL, body="SELECT search_term, search_sessions FROM term_sessions")
+HOURLY_SEARCH_VOLUME_STREAM_SQL = _base_only(
+    "SELECT CAST(date_trunc('hour', search_event_start_timestamp) AS TIMESTAMP) AS window_start, platform, "
+    "count(*) AS searches, count(DISTINCT search_id) AS search_sessions FROM search_base GROUP BY ALL")
+TERM_DASHBOARD_STREAM_SQL = DASHBOARD_LIVE_SQL
+USAGE_RATE_STREAM_SQL = USAGE_LIVE_SQL

@@ -32,12 +32,12 @@ MEASURES = ItemMeasures(
 APPROX_MEASURES = ("daily_visits", "visit_w_search_session", "search_sessions")
 
 
-def visitor_days(visitors: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
-    """Distinct (group keys, device, day) of visitors since the cutover."""
-    return (visitors.where(F.col("event_date") >= F.lit(cfg.cutover))
+def visitor_days(visitors: DataFrame, cfg: SearchConfig = DEFAULT, distinct: bool = True) -> DataFrame:
+    """(Group keys, device, day) of visitors since the cutover, deduplicated unless ``distinct`` is False."""
+    days = (visitors.where(F.col("event_date") >= F.lit(cfg.cutover))
             .select(F.col("event_date").alias("dte"), "platform", "district_name", "submarket_name",
-                    "region_name", "device_id")
-            .distinct())
+                    "region_name", "device_id"))
+    return days.distinct() if distinct else days
 
 
 def search_rows(base: DataFrame) -> DataFrame:
@@ -52,27 +52,20 @@ def search_rows(base: DataFrame) -> DataFrame:
     )
 
 
-def usage_live(
-    visitors: DataFrame,
-    base: DataFrame,
-    orders: DataFrame,
-    cfg: SearchConfig = DEFAULT,
-) -> DataFrame:
-    """Live usage rows: one per group of the five visitor keys, NULL keys included.
-
-    Searches and checkouts are stacked into one activity table keyed by device
-    and day, joined once to the visitor days, and all ten measures come out of
-    one two-step aggregation of distinct items.
-    """
-    vd = visitor_days(visitors, cfg)
-    day_key = composite_key(F.col("device_id"), F.col("dte"))
+def activity_rows(base: DataFrame, orders: DataFrame) -> DataFrame:
+    """Searches and credited checkouts stacked into one table keyed by device and day."""
     searches = search_rows(base).where(F.col("device_id").isNotNull()).withColumn("_search", F.lit(True))
     checkouts = orders.where(F.col("device_id").isNotNull()).select(
         "device_id", F.col("event_date").alias("dte"),
         composite_key(F.col("conversion_event_session_id"), F.col("device_id"),
                       F.col("new_vertical_store_id")).alias("_nv"),
         F.lit(True).alias("_order"))
-    activity = searches.unionByName(checkouts, allowMissingColumns=True)
+    return searches.unionByName(checkouts, allowMissingColumns=True)
+
+
+def usage_from_activity(vd: DataFrame, activity: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
+    """Usage measures of visitor days (``visitor_days``) and their activity (``activity_rows``)."""
+    day_key = composite_key(F.col("device_id"), F.col("dte"))
     # Inner join: adaptive execution can split a hot device-day on either side.
     matched = activity.join(vd, ["device_id", "dte"], "inner")
     clicked = is_flag_set(F.col("is_search_clicked"))
@@ -96,6 +89,21 @@ def usage_live(
     return out.select(*KEYS, *USAGE_MEASURES)
 
 
+def usage_live(
+    visitors: DataFrame,
+    base: DataFrame,
+    orders: DataFrame,
+    cfg: SearchConfig = DEFAULT,
+) -> DataFrame:
+    """Live usage rows: one per group of the five visitor keys, NULL keys included.
+
+    Searches and checkouts are stacked into one activity table keyed by device
+    and day, joined once to the visitor days, and all ten measures come out of
+    one two-step aggregation of distinct items.
+    """
+    return usage_from_activity(visitor_days(visitors, cfg), activity_rows(base, orders), cfg)
+
+
 def append_usage_archive(live: DataFrame, archive: DataFrame) -> DataFrame:
     """Append every archived row unchanged: no date filter, no dedup."""
     return live.unionByName(archive.select(*live.columns))
