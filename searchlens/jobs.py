@@ -190,9 +190,6 @@ def term_variants_job(spark, input_dir):
 
 
 def term_variant_clusters_job(spark, input_dir):
-    from searchlens.session import checkpoint_root
-
-    checkpoint_root(spark)
     return terms.term_variant_clusters(_kept(_inputs(spark, input_dir)))
 
 
@@ -416,8 +413,9 @@ def _stream_paths(spark: SparkSession, name: str, input_dir: str) -> tuple[str,
 
     from searchlens.session import checkpoint_root
 
-    digest = hashlib.sha1(input_dir.rstrip("/").encode()).hexdigest()[:12]
-    return (f"{target_root(spark)}/streams/{name}-{digest}", f"{checkpoint_root(spark)}/{name}-{digest}")
+    output = f"{target_root(spark)}/streams/{name}-{hashlib.sha1(input_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    # The checkpoint belongs to one output table: keyed by it, a new table never inherits old progress.
+    return output, f"{checkpoint_root(spark)}/{name}-{hashlib.sha1(output.encode()).hexdigest()[:16]}"
 
 
 def _run_stream(spark, name, input_dir, start, columns, **kw) -> DataFrame:
