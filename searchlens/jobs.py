@@ -467,3 +467,21 @@ def usage_rate_stream_job(spark, input_dir):
     from searchlens.streaming.jobs import start_usage_rate_stream
 
     return _run_stream(spark, "usage_rate_stream", input_dir, start_usage_rate_stream, USAGE_RATE.fieldNames())
+
+
+# Intent models ------------------------------------------------------------------------------
+
+def item_intent_model_job(spark, input_dir):
+    """Item/store intent predicted from text for live terms without an intent row."""
+    from searchlens.plans import intent_models
+
+    i = _inputs(spark, input_dir)
+    return intent_models.item_intent_model(_base(i), i.term_intents)
+
+
+def vertical_intent_model_job(spark, input_dir):
+    """Five vertical scores predicted from text for live terms without an intent row."""
+    from searchlens.plans import intent_models
+
+    i = _inputs(spark, input_dir)
+    return intent_models.vertical_intent_model(_base(i), i.term_intents)
