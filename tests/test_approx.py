@@ -120,3 +120,34 @@ def test_quantiles_within_rank_error(spark, sf001):
             slack = max(1, 0.01 * n)
             lo, hi = max(1, int(q * n - slack)), min(n, int(q * n + slack) + 1)
             assert v in xs[lo - 1:hi]
+
+
+def test_weekly_visitors_approx(spark, sf001):
+    from searchlens.plans import approx as A
+
+    v = Inputs(spark, sf001).visitors.where(F.col("event_date") >= "2023-11-01")
+    exact = {(r.w, r.platform): (r.pairs, r.devices) for r in v.groupBy(
+        week_start(F.col("event_date")).alias("w"), "platform").agg(
+        F.count_distinct("device_id", "event_date").alias("pairs"), F.count_distinct("device_id").alias("devices")).collect()}
+    rows = A.weekly_visitors_approx(Inputs(spark, sf001).visitors).collect()
+    assert len(rows) == len(exact)
+    for r in rows:
+        pairs, devices = exact[(r.week_start, r.platform)]
+        assert r.visit_days == pairs and _within(r.devices, devices)
+
+
+def test_gmv_quantiles_within_rank_error(spark, sf001):
+    out = jobs.gmv_quantiles_approx_job(spark, sf001).collect()
+    orders = jobs.attributed_orders_job(spark, sf001).where(F.col("gmv").isNotNull()).collect()
+    vals = {}
+    for r in orders:
+        vals.setdefault(r.product_feature, []).append(r.gmv)
+    assert {r.product_feature for r in out} == set(vals)
+    for r in out:
+        xs = sorted(vals[r.product_feature])
+        n = len(xs)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            slack = max(1, 0.01 * n)
+            lo, hi = max(1, int(q * n - slack)), min(n, int(q * n + slack) + 1)
+            assert v in xs[lo - 1:hi]

@@ -66,3 +66,29 @@ def test_salted_top_n_equals_plain_ranking(spark):
         for i, r in enumerate(ranked, 1):
             want[(g, i)] = r[1]
     assert {(r.g, r["rank"]): r.t for r in got.collect()} == want
+
+
+def test_term_clusters_on_real_rows_match_union_find(spark, sf001):
+    from searchlens import jobs
+    from searchlens.plans.search_base import kept_searches
+    from searchlens.sources.tables import Inputs
+
+    def norm(x):
+        if x is None:
+            return None
+        t = x.strip(" ").lower()
+        return t or None
+
+    kept = kept_searches(Inputs(spark, sf001).search_events).select("parent_term", "search_query", "search_term")
+    nodes, edges = set(), []
+    for r in kept.collect():
+        forms = [norm(x) for x in r]
+        present = sorted({f for f in forms if f is not None})
+        nodes.update(present)
+        edges += [(a, b) for i, a in enumerate(present) for b in present[i + 1:]]
+    want = _union_find(sorted(nodes), edges)
+    sizes = {}
+    for root in want.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    got = {r.term: (r.cluster, r.cluster_size) for r in jobs.term_variant_clusters_job(spark, sf001).collect()}
+    assert got == {n: (c, sizes[c]) for n, c in want.items()}
