@@ -25,7 +25,7 @@ from searchlens.operators.counting import APPROX, EXACT
 
 @dataclass(frozen=True)
 class ItemMeasures:
-    """Names of distinct-count measures, distinct-sum measures and flagged counts.
+    """Names of distinct-count measures, distinct-sum measures, flagged counts and extremes.
 
     ``flags`` maps a flagged measure to the count measure whose items it
     counts. ``primary`` is the count measure whose rows are kept even when
@@ -36,16 +36,19 @@ class ItemMeasures:
     sums: tuple[str, ...] = ()
     flags: Mapping[str, str] = field(default_factory=dict)
     primary: str | None = None
+    mins: tuple[str, ...] = ()
+    maxs: tuple[str, ...] = ()
 
     def kind(self, name: str) -> int:
-        return (self.counts + self.sums).index(name)
+        return (self.counts + self.sums + self.mins + self.maxs).index(name)
 
     def explode(self, df: DataFrame, keys: Sequence[str], items: Mapping[str, Column],
                 conditions: Mapping[str, Column] | None = None) -> DataFrame:
         """Items of ``df`` for the measures in ``items`` (a subset of all measures).
 
-        ``items`` maps a count measure to a text column and a sum measure to a
-        numeric column; ``conditions`` maps flagged measures to their test.
+        ``items`` maps a count measure to a text column and a sum, min or max
+        measure to a numeric column; ``conditions`` maps flagged measures to
+        their test.
         """
         conditions = dict(conditions or {})
         structs = []
@@ -86,6 +89,8 @@ class ItemMeasures:
 
     def dedupe(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per (group, kind, item, value), its flags OR-ed together."""
+        if not self.flags:
+            return items.select(*keys, "kind", "item", "value").distinct()
         return items.groupBy(*keys, "kind", "item", "value").agg(*[F.max(F.col(f)).alias(f) for f in self.flags])
 
     def finish(self, deduped: DataFrame, keys: Sequence[str], approx: set[str] | frozenset = frozenset(),
@@ -104,4 +109,8 @@ class ItemMeasures:
                          else F.count(F.when(hit, 1))).alias(f))
         for name in self.sums:
             aggs.append(F.sum(F.when(kind == self.kind(name), F.col("value"))).cast("long").alias(name))
+        for name in self.mins:
+            aggs.append(F.min(F.when(kind == self.kind(name), F.col("value"))).alias(name))
+        for name in self.maxs:
+            aggs.append(F.max(F.when(kind == self.kind(name), F.col("value"))).alias(name))
         return deduped.groupBy(*keys).agg(*aggs)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from searchlens.config import DEFAULT, SearchConfig
 from searchlens.functions.columns import event_day, is_flag_set, is_zero_result, local_time, safe_ratio
-from searchlens.operators.counting import combine_on_keys, distinct_count, distinct_id_counts, summed
+from searchlens.operators.counting import distinct_id_counts
+from searchlens.operators.items import ItemMeasures
 
 def _clicked():
     return is_flag_set(F.col("is_search_clicked"))
@@ -49,35 +50,46 @@ def term_funnel_daily(base: DataFrame) -> DataFrame:
         safe_ratio(F.col("converted_sessions"), F.col("search_sessions")).alias("conversion_rate"))
 
 
+_EPOCH = "1970-01-01"
+
+TOTALS = ItemMeasures(
+    counts=("search_sessions", "searching_devices"),
+    flags={"clicked_sessions": "search_sessions", "converted_sessions": "search_sessions",
+           "zero_result_sessions": "search_sessions"},
+    primary="search_sessions", mins=("first_date",), maxs=("last_date",))
+
+COUNTRY = ItemMeasures(
+    counts=("search_sessions", "searching_devices"),
+    flags={"clicked_sessions": "search_sessions", "converted_sessions": "search_sessions",
+           "zero_result_sessions": "search_sessions"},
+    primary="search_sessions")
+
+_FUNNEL_FLAGS = ("clicked_sessions", "converted_sessions", "zero_result_sessions")
+
+
+def _funnel_conditions() -> dict:
+    return {"clicked_sessions": _clicked(), "converted_sessions": _converted(), "zero_result_sessions": _zero()}
+
+
 def term_funnel_totals(base: DataFrame) -> DataFrame:
+    """Whole-period funnel, reach and first and last day per term, in one pass over the log."""
     rows = with_day(base)
-    keys = ["search_term"]
-    f = funnel(rows, keys)
-    devices = distinct_count(rows, keys, F.col("device_id"), "searching_devices")
-    span = rows.groupBy(*keys).agg(F.min("dte").alias("first_date"), F.max("dte").alias("last_date"))
-    merged = combine_on_keys(keys, [f, devices, span], {
-        "search_sessions": summed("search_sessions"),
-        "clicked_sessions": summed("clicked_sessions"),
-        "converted_sessions": summed("converted_sessions"),
-        "zero_result_sessions": summed("zero_result_sessions"),
-        "searching_devices": summed("searching_devices"),
-        "first_date": F.min("first_date"),
-        "last_date": F.max("last_date"),
-    })
-    return merged
+    day_no = F.datediff(F.col("dte"), F.lit(_EPOCH))
+    items = TOTALS.explode(rows, ["search_term"], {
+        "search_sessions": F.col("search_id"), "searching_devices": F.col("device_id"),
+        "first_date": day_no, "last_date": day_no,
+    }, _funnel_conditions())
+    out = TOTALS.measure(items, ["search_term"])
+    return out.select("search_term", "search_sessions", *_FUNNEL_FLAGS, "searching_devices",
+                      F.date_add(F.lit(_EPOCH).cast("date"), F.col("first_date").cast("int")).alias("first_date"),
+                      F.date_add(F.lit(_EPOCH).cast("date"), F.col("last_date").cast("int")).alias("last_date"))
 
 
 def country_funnel_daily(base: DataFrame) -> DataFrame:
-    rows = with_day(base)
     keys = ["dte", "country_name"]
-    merged = combine_on_keys(keys, [funnel(rows, keys), distinct_count(rows, keys, F.col("device_id"), "searching_devices")], {
-        "search_sessions": summed("search_sessions"),
-        "clicked_sessions": summed("clicked_sessions"),
-        "converted_sessions": summed("converted_sessions"),
-        "zero_result_sessions": summed("zero_result_sessions"),
-        "searching_devices": summed("searching_devices"),
-    })
-    return merged
+    items = COUNTRY.explode(with_day(base), keys, {
+        "search_sessions": F.col("search_id"), "searching_devices": F.col("device_id")}, _funnel_conditions())
+    return COUNTRY.measure(items, keys).select(*keys, "search_sessions", *_FUNNEL_FLAGS, "searching_devices")
 
 
 def origin_mix_daily(base: DataFrame) -> DataFrame:

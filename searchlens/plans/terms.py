@@ -13,6 +13,7 @@ from searchlens.functions.columns import (
 from searchlens.functions.columns import STORE_SEARCH
 from searchlens.operators.components import connected_components
 from searchlens.operators.counting import combine_on_keys, distinct_count, distinct_id_counts, summed
+from searchlens.operators.items import ItemMeasures
 from searchlens.operators.ranking import top_n, top_n_per_group
 
 
@@ -60,6 +61,9 @@ def term_variant_clusters(kept: DataFrame) -> DataFrame:
         F.col("node").alias("term"), F.col("component").alias("cluster"), "cluster_size")
 
 
+NARROWING = ItemMeasures(counts=("searches", "devices"), primary="searches")
+
+
 def parent_term_narrowing(kept: DataFrame) -> DataFrame:
     """Narrower raw terms searched under each broader parent term."""
     rows = kept.where(F.col("parent_term").isNotNull() & F.col("search_term").isNotNull()).select(
@@ -68,11 +72,8 @@ def parent_term_narrowing(kept: DataFrame) -> DataFrame:
         F.concat(F.col("session_id"), F.col("search_term"), F.col("device_id")).alias("search_id"),
         "device_id")
     keys = ["parent", "child"]
-    return combine_on_keys(keys, [
-        distinct_count(rows, keys, F.col("search_id"), "searches"),
-        distinct_count(rows, keys, F.col("device_id"), "devices"),
-        rows.select(*keys).distinct(),
-    ], {"searches": summed("searches"), "devices": summed("devices")})
+    items = NARROWING.explode(rows, keys, {"searches": F.col("search_id"), "devices": F.col("device_id")})
+    return NARROWING.measure(items, keys)
 
 
 def reformulation_pairs(base: DataFrame) -> DataFrame:
