@@ -485,3 +485,13 @@ def vertical_intent_model_job(spark, input_dir):
 
     i = _inputs(spark, input_dir)
     return intent_models.vertical_intent_model(_base(i), i.term_intents)
+
+
+# Headline numbers -----------------------------------------------------------------------------
+
+def daily_search_kpis_job(spark, input_dir):
+    """Searches, sessions, devices, funnel rates and credited orders per day."""
+    from searchlens.plans import kpis
+
+    i = _inputs(spark, input_dir)
+    return kpis.daily_search_kpis(_base(i), _orders(i))

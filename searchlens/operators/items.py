@@ -25,7 +25,10 @@ from searchlens.operators.counting import APPROX, EXACT
 
 @dataclass(frozen=True)
 class ItemMeasures:
-    """Names of distinct-count measures, distinct-sum measures, flagged counts and extremes.
+    """Names of distinct-count measures, distinct-sum measures, flagged counts, extremes and row counts.
+
+    A row-count measure counts input rows, repeats included; give it any
+    non-NULL column (its value is ignored).
 
     ``flags`` maps a flagged measure to the count measure whose items it
     counts. ``primary`` is the count measure whose rows are kept even when
@@ -38,9 +41,10 @@ class ItemMeasures:
     primary: str | None = None
     mins: tuple[str, ...] = ()
     maxs: tuple[str, ...] = ()
+    rows: tuple[str, ...] = ()
 
     def kind(self, name: str) -> int:
-        return (self.counts + self.sums + self.mins + self.maxs).index(name)
+        return (self.counts + self.sums + self.mins + self.maxs + self.rows).index(name)
 
     def explode(self, df: DataFrame, keys: Sequence[str], items: Mapping[str, Column],
                 conditions: Mapping[str, Column] | None = None) -> DataFrame:
@@ -53,6 +57,8 @@ class ItemMeasures:
         conditions = dict(conditions or {})
         structs = []
         for name, col in items.items():
+            if name in self.rows:
+                col = F.when(col.isNotNull(), F.lit(None).cast("long"))
             is_count = name in self.counts
             flag_cols = [
                 (F.coalesce(conditions[f], F.lit(False)) if f in conditions and self.flags[f] == name else F.lit(False)).alias(f)
@@ -64,6 +70,8 @@ class ItemMeasures:
                 *flag_cols))
         exploded = df.select(*keys, F.explode(F.array(*structs)).alias("_i")).select(*keys, "_i.*")
         keep = F.col("item").isNotNull() | F.col("value").isNotNull()
+        if self.rows:
+            keep = keep | F.col("kind").isin([self.kind(n) for n in self.rows])
         if self.primary is not None:
             keep = keep | (F.col("kind") == self.kind(self.primary))
         return exploded.where(keep)
@@ -84,14 +92,17 @@ class ItemMeasures:
         exact_part = items.where(~kind.isin(approx_kinds)) if approx_kinds else items
         deduped = self.dedupe(exact_part, keys)
         if approx_kinds:
-            deduped = deduped.unionByName(items.where(kind.isin(approx_kinds)))
+            deduped = deduped.unionByName(items.where(kind.isin(approx_kinds)), allowMissingColumns=True)
         return self.finish(deduped, keys, approx, rsd)
 
     def dedupe(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per (group, kind, item, value), its flags OR-ed together."""
-        if not self.flags:
+        aggs = [F.max(F.col(f)).alias(f) for f in self.flags]
+        if self.rows:
+            aggs.append(F.count(F.lit(1)).alias("_rows"))
+        if not aggs:
             return items.select(*keys, "kind", "item", "value").distinct()
-        return items.groupBy(*keys, "kind", "item", "value").agg(*[F.max(F.col(f)).alias(f) for f in self.flags])
+        return items.groupBy(*keys, "kind", "item", "value").agg(*aggs)
 
     def finish(self, deduped: DataFrame, keys: Sequence[str], approx: set[str] | frozenset = frozenset(),
                rsd: float = 0.05) -> DataFrame:
@@ -113,4 +124,6 @@ class ItemMeasures:
             aggs.append(F.min(F.when(kind == self.kind(name), F.col("value"))).alias(name))
         for name in self.maxs:
             aggs.append(F.max(F.when(kind == self.kind(name), F.col("value"))).alias(name))
+        for name in self.rows:
+            aggs.append(F.coalesce(F.sum(F.when(kind == self.kind(name), F.col("_rows"))), F.lit(0)).cast("long").alias(name))
         return deduped.groupBy(*keys).agg(*aggs)

@@ -8,7 +8,7 @@ compute with their hand-shaped plans.
 
 from __future__ import annotations
 
-from searchlens.plans import audits, funnels, intents, orders, terms, usage_analytics
+from searchlens.plans import audits, funnels, intents, kpis, orders, terms, usage_analytics
 from searchlens.plans.attribution import ATTRIBUTED_ORDERS_BODY_SQL, ATTRIBUTED_ORDERS_SQL
 from searchlens.plans.dashboard import DASHBOARD_LIVE_BODY_SQL
 from searchlens.plans.search_base import SEARCH_BASE_SQL, with_kept, with_search_base
@@ -120,3 +120,5 @@ HOURLY_SEARCH_VOLUME_STREAM_SQL = _base_only(
     "count(*) AS searches, count(DISTINCT search_id) AS search_sessions FROM search_base GROUP BY ALL")
 TERM_DASHBOARD_STREAM_SQL = DASHBOARD_LIVE_SQL
 USAGE_RATE_STREAM_SQL = USAGE_LIVE_SQL
+
+DAILY_SEARCH_KPIS_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, body=kpis.DAILY_SEARCH_KPIS_BODY)
