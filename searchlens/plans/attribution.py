@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from searchlens.config import DEFAULT, SearchConfig
 from searchlens.functions.columns import cents_to_amount, json_text, local_day
+from searchlens.operators.joins import left_join_spread
 
 ORDER_COLUMNS = (
     "event_date", "device_id", "conversion_event_session_id", "new_vertical_store_id",
@@ -46,7 +47,9 @@ def qualifying_stores(vertical_stores: DataFrame, cfg: SearchConfig = DEFAULT) -
 def join_order_value(checkouts: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Pair each checkout with every delivery of its order id (case-sensitive)."""
     d = deliveries.select(F.col("order_cart_uuid"), cents_to_amount(F.col("gov")).alias("gmv"))
-    return checkouts.join(d, checkouts.order_uuid == d.order_cart_uuid, "left").drop("order_cart_uuid")
+    # Checkouts without an order id never match; spread them instead of sending them to one task.
+    spread = ["device_id", "conversion_event_time", "conversion_event_session_id", "store_id"]
+    return left_join_spread(checkouts, d, F.col("order_uuid"), "order_cart_uuid", spread).drop("order_cart_uuid")
 
 
 def join_vertical_store(checkouts: DataFrame, vertical_stores: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:

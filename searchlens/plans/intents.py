@@ -9,6 +9,7 @@ from searchlens.config import DEFAULT, SearchConfig
 from searchlens.functions.columns import event_day, is_flag_set, safe_ratio
 from searchlens.functions.intent import intent_tests, is_item_intent
 from searchlens.operators.counting import distinct_id_counts
+from searchlens.operators.joins import left_join_spread
 from searchlens.plans.dashboard import join_volume_bucket
 from searchlens.sources.schemas import SCORE_COLUMNS
 
@@ -21,7 +22,8 @@ def _join_with_flag(base: DataFrame, intents: DataFrame) -> DataFrame:
     """Search rows paired with every case-insensitively equal intent row; ``_matched`` marks a pair."""
     i = intents.select(F.lower(F.col("search_term")).alias("_intent_term"), F.lit(True).alias("_matched"),
                        *SCORE_COLUMNS)
-    joined = base.join(i, F.lower(base.search_term) == i._intent_term, "left").drop("_intent_term")
+    joined = left_join_spread(base, i, F.lower(F.col("search_term")), "_intent_term",
+                              ["search_id", "search_event_start_timestamp", "device_id"]).drop("_intent_term")
     return joined.withColumn("_matched", F.coalesce(F.col("_matched"), F.lit(False)))
 
 

@@ -92,3 +92,17 @@ def test_term_clusters_on_real_rows_match_union_find(spark, sf001):
         sizes[root] = sizes.get(root, 0) + 1
     got = {r.term: (r.cluster, r.cluster_size) for r in jobs.term_variant_clusters_job(spark, sf001).collect()}
     assert got == {n: (c, sizes[c]) for n, c in want.items()}
+
+
+def test_spread_null_key_join_equals_plain_left_join(spark):
+    from searchlens.operators.joins import left_join_spread
+
+    rnd = random.Random(9)
+    # Made-up rows: most left keys are NULL, some repeat, some have no partner.
+    left = spark.createDataFrame([(i, rnd.choice([None, None, None, "a", "b", "c"])) for i in range(200)],
+                                 "id int, k string")
+    right = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "rk string, v int")
+    for how in ("left", "left_anti"):
+        got = sorted(map(tuple, left_join_spread(left, right, F.col("k"), "rk", ["id"], how).collect()), key=repr)
+        want = sorted(map(tuple, left.join(right, left.k == right.rk, how).collect()), key=repr)
+        assert got == want
