@@ -1,0 +1,113 @@
+"""Previous-row values within ordered groups, without one task per group.
+
+A window ``partitionBy(group).orderBy(...)`` sorts each group inside a single
+task, so one very long group (a bot session) becomes one very long task.
+Here the rows are range-partitioned on (group, order), which splits a long
+group over many tasks, and sorted within each partition. Each task then
+computes the previous value (``lag``) or the last non-NULL value so far
+(``last``) for its rows, carrying state across Arrow batches, and reports
+its first and last group. Rows at the start of a partition whose answer lies
+in an earlier partition are completed from those boundary reports: at most
+two rows per partition, so that step is small whatever the data. The
+per-partition result is checkpointed to the shared checkpoint folder first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from searchlens.session import checkpoint_root
+
+LAG, LAST = "lag", "last"
+
+
+def _per_partition(value: str, out: str, mode: str, columns: list[str]):
+    def run(batches):
+        pid = TaskContext.get().partitionId()
+        first_g = None
+        prev_g = prev_v = None
+        in_first_block = True
+        seen = False
+        last_row = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            g, v = pdf["_g"], pdf[value]
+            if not seen:
+                first_g, seen = g.iloc[0], True
+            same_as_prev = g.eq(g.shift(1))
+            if prev_g is not None:
+                same_as_prev.iloc[0] = g.iloc[0] == prev_g
+            if mode == LAG:
+                before = v.shift(1)
+                if prev_g is not None:
+                    before.iloc[0] = prev_v
+                result = before.where(same_as_prev)
+            else:
+                block = (~same_as_prev).cumsum()
+                seeded = v.copy()
+                if prev_g is not None and g.iloc[0] == prev_g and pd.isna(v.iloc[0]):
+                    seeded.iloc[0] = prev_v
+                result = seeded.groupby(block).ffill()
+            first_block = g.eq(first_g).cummin() & in_first_block
+            if mode == LAG:
+                need = first_block & ~same_as_prev
+            else:
+                need = first_block & result.isna()
+            in_first_block = bool(first_block.iloc[-1])
+            prev_g = g.iloc[-1]
+            prev_v = v.iloc[-1] if mode == LAG else result.iloc[-1]
+            # The boundary columns of ordinary rows are unused; typed copies keep Arrow conversion simple.
+            done = pdf.assign(**{out: result, "_need": need, "_pid": pid, "_bnd": False,
+                                 "_bfirst": g, "_blast": g, "_bval": result})[columns]
+            last_row = done.iloc[-1:]
+            yield done
+        if seen:
+            bound = last_row.copy()
+            bound["_bnd"], bound["_need"] = True, False
+            bound["_bfirst"], bound["_blast"] = first_g, prev_g
+            bound["_bval"] = pd.Series([prev_v], index=bound.index, dtype=last_row["_bval"].dtype)
+            yield bound
+    return run
+
+
+def previous_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str], value: str,
+                      out: str, mode: str = LAG, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: per row, the previous row's ``value`` in its group's order (``lag``), or the
+    last non-NULL ``value`` up to and including the row (``last``). ``order_cols`` must order
+    each group's rows totally, or rows that tie may come in either order.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_g", F.to_json(F.struct(*group_cols)))
+    order = [F.col("_g"), *[F.col(c) if isinstance(c, str) else c for c in order_cols]]
+    ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    vtype = df.schema[value].dataType
+    schema = T.StructType([*keyed.schema.fields, T.StructField(out, vtype), T.StructField("_need", T.BooleanType()),
+                           T.StructField("_pid", T.IntegerType()), T.StructField("_bnd", T.BooleanType()),
+                           T.StructField("_bfirst", T.StringType()), T.StructField("_blast", T.StringType()),
+                           T.StructField("_bval", vtype)])
+    # Range bounds are sampled anew each time a plan runs, so the per-partition result is
+    # checkpointed once: the rows and the boundary reports must come from the same partitioning.
+    checkpoint_root(spark)
+    done = ranged.mapInPandas(_per_partition(value, out, mode, schema.fieldNames()), schema).checkpoint()
+    bounds = done.where(F.col("_bnd")).select("_pid", "_bfirst", "_blast", "_bval")
+    # Each partition asks for the nearest earlier partition ending in its first group.
+    offers = bounds.select("_pid", F.col("_blast").alias("_grp"), F.col("_bval").alias("_v"), F.lit(1).alias("_k"))
+    asks = bounds.select("_pid", F.col("_bfirst").alias("_grp"), F.lit(None).cast(vtype).alias("_v"),
+                         F.lit(0).alias("_k"))
+    w = Window.partitionBy("_grp").orderBy("_pid", "_k").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (asks.unionByName(offers)
+             .withColumn("_carry", F.last("_v", ignorenulls=(mode == LAST)).over(w))
+             .where(F.col("_k") == 0).select("_pid", "_carry"))
+    rows = done.where(~F.col("_bnd"))
+    # At most one carry row per partition, so the broadcast is bounded by the partition count.
+    fixed = rows.join(F.broadcast(carry), "_pid", "left").withColumn(
+        out, F.when(F.col("_need"), F.col("_carry")).otherwise(F.col(out)))
+    return fixed.select(*df.columns, out)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.config import DEFAULT, SearchConfig
 from searchlens.functions.columns import cents_to_amount, json_text
 from searchlens.operators.counting import combine_on_keys, distinct_count, summed
+from searchlens.operators.sequences import LAST, previous_in_group
 from searchlens.plans.attribution import credited_checkouts
 
 
@@ -97,10 +98,11 @@ def split_cart_deliveries(deliveries: DataFrame, attributions: DataFrame) -> Dat
 def search_to_order_latency(attributions: DataFrame, base: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
     """Seconds from the last search of a session to its credited checkout, per feature.
 
-    An as-of join without pairing every search with every checkout: searches
-    and checkouts of one session are merged into one time-ordered stream and a
-    running ``last`` carries the latest search time forward to each checkout.
-    At equal times the search sorts first, so a search at the checkout's time counts.
+    An as-of match without pairing every search with every checkout: the
+    session's distinct search times and its checkouts form one time-ordered
+    stream, and each checkout takes the last search time at or before it (a
+    search at the checkout's own time sorts first). The stream is ordered by
+    a range-partitioned scan, so a very long session does not become one task.
     """
     c = credited_checkouts(attributions.distinct(), cfg)
     has_keys = F.col("device_id").isNotNull() & F.col("conversion_event_session_id").isNotNull()
@@ -108,12 +110,12 @@ def search_to_order_latency(attributions: DataFrame, base: DataFrame, cfg: Searc
         F.col("conversion_event_session_id").alias("session_id"), "device_id",
         F.col("conversion_event_time").alias("t"), F.lit(1).alias("kind"), "product_feature",
         F.lit(None).cast("timestamp_ntz").alias("search_t"))
-    searches = base.where(F.col("session_id").isNotNull() & F.col("device_id").isNotNull()).select(
-        "session_id", "device_id", F.col("search_event_start_timestamp").alias("t"), F.lit(0).alias("kind"),
-        F.lit(None).cast("string").alias("product_feature"), F.col("search_event_start_timestamp").alias("search_t"))
-    w = (Window.partitionBy("session_id", "device_id").orderBy("t", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    stream = keyed.unionByName(searches).withColumn("last_search", F.last("search_t", ignorenulls=True).over(w))
+    searches = (base.where(F.col("session_id").isNotNull() & F.col("device_id").isNotNull())
+                .select("session_id", "device_id", F.col("search_event_start_timestamp").alias("t")).distinct()
+                .select("session_id", "device_id", "t", F.lit(0).alias("kind"),
+                        F.lit(None).cast("string").alias("product_feature"), F.col("t").alias("search_t")))
+    stream = previous_in_group(keyed.unionByName(searches), ["session_id", "device_id"], ["t", "kind"],
+                               "search_t", "last_search", LAST)
     latency = (F.unix_micros(F.col("t").cast("timestamp")) - F.unix_micros(F.col("last_search").cast("timestamp"))) / 1e6
     matched = stream.where(F.col("kind") == 1).select("product_feature", "last_search", latency.alias("lat"))
     per_feature = matched.groupBy("product_feature").agg(
