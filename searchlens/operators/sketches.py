@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.session import checkpoint_root
+
 _SCHEMA = "value string, delta long, floor long, n long"
 
 
@@ -39,11 +41,12 @@ def frequent_values(values: DataFrame, column: str, k: int) -> DataFrame:
     Returns ``value, estimate, n`` where ``estimate - true count`` lies in
     [0, n / k] and every value whose true count exceeds n / k is a candidate.
     """
+    checkpoint_root(values.sparkSession)
     summary = values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).mapInPandas(
         _local_summary(k), _SCHEMA)
-    totals = summary.where(F.col("value").isNull()).agg(
-        F.sum("floor").alias("_floor"), F.sum("n").alias("n"))
+    # The summary is computed once; its two totals come back as scalars.
+    summary = summary.checkpoint()
+    floor, n = summary.where(F.col("value").isNull()).agg(F.sum("floor"), F.sum("n")).first()
     candidates = summary.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("delta").alias("_delta"))
-    # totals is a single row, so the cross join only attaches two scalars.
-    return candidates.crossJoin(F.broadcast(totals)).select(
-        "value", (F.col("_delta") + F.col("_floor")).alias("estimate"), "n")
+    return candidates.select("value", (F.col("_delta") + F.lit(floor or 0)).alias("estimate"),
+                             F.lit(n or 0).cast("long").alias("n"))

@@ -23,8 +23,9 @@ def _day(df: DataFrame) -> DataFrame:
 
 
 def _with_share(hist: DataFrame, count_col: str) -> DataFrame:
-    """Share of each histogram row in the total; histograms here are small by construction."""
-    return hist.withColumn("share", F.col(count_col).cast("double") / F.sum(count_col).over(Window.partitionBy()))
+    """Share of each histogram row in the total, which is read first as one scalar."""
+    total = hist.agg(F.sum(count_col)).first()[0] or 0
+    return hist.withColumn("share", F.col(count_col).cast("double") / F.lit(float(total)))
 
 
 def term_variants(kept: DataFrame) -> DataFrame:
