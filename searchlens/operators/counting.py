@@ -64,12 +64,6 @@ def distinct_id_counts(
     return per_id.groupBy(*keys).agg(*aggs)
 
 
-def distinct_value_sum(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Per group: sum of the distinct non-NULL values of ``value`` (1, 1, 3 gives 4)."""
-    vals = df.select(*keys, value.alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    return vals.groupBy(*keys).agg(F.sum("_v").cast("long").alias(name))
-
-
 def distinct_count(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Per group: number of distinct non-NULL values, via one dedup shuffle."""
     vals = df.select(*keys, value.alias("_v")).where(F.col("_v").isNotNull()).distinct()

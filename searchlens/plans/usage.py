@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from searchlens.config import DEFAULT, SearchConfig
 from searchlens.functions.columns import STORE_SEARCH, composite_key, event_day, is_flag_set, is_zero_result
 from searchlens.operators.items import ItemMeasures
+from searchlens.plans.search_base import filter_since
 from searchlens.sources.schemas import USAGE_KEYS, USAGE_MEASURES
 
 KEYS = list(USAGE_KEYS)
@@ -34,7 +35,7 @@ APPROX_MEASURES = ("daily_visits", "visit_w_search_session", "search_sessions")
 
 def visitor_days(visitors: DataFrame, cfg: SearchConfig = DEFAULT, distinct: bool = True) -> DataFrame:
     """(Group keys, device, day) of visitors since the cutover, deduplicated unless ``distinct`` is False."""
-    days = (visitors.where(F.col("event_date") >= F.lit(cfg.cutover))
+    days = (filter_since(visitors, "event_date", cfg.cutover)
             .select(F.col("event_date").alias("dte"), "platform", "district_name", "submarket_name",
                     "region_name", "device_id"))
     return days.distinct() if distinct else days
