@@ -408,14 +408,16 @@ def result_count_quantiles_approx_job(spark, input_dir):
 # Streams ------------------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str, input_dir: str) -> tuple[str, str]:
-    """Stable output and checkpoint folders of one stream over one input folder, so a rerun resumes."""
-    import hashlib
+    """Stable output and progress folders of one stream over one input folder, so a rerun resumes.
 
-    from searchlens.session import checkpoint_root
+    The progress folder sits beside the output table under the same root, so the two are kept
+    or cleared together and a new table never inherits old progress.
+    """
+    import hashlib
 
-    output = f"{target_root(spark)}/streams/{name}-{hashlib.sha1(input_dir.rstrip('/').encode()).hexdigest()[:12]}"
-    # The checkpoint belongs to one output table: keyed by it, a new table never inherits old progress.
-    return output, f"{checkpoint_root(spark)}/{name}-{hashlib.sha1(output.encode()).hexdigest()[:16]}"
+    key = f"{name}-{hashlib.sha1(input_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    root = f"{target_root(spark)}/streams"
+    return f"{root}/{key}", f"{root}/_progress/{key}"
 
 
 def _run_stream(spark, name, input_dir, start, columns, **kw) -> DataFrame:

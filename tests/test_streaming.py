@@ -66,3 +66,10 @@ def _columns_of(sql, data_dir):
     from oracle import duck_connection
 
     return [d[0] for d in duck_connection(data_dir).execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+
+
+def test_stream_job_rerun_resumes_to_same_table(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    first = sorted(map(tuple, jobs.term_volume_stream_job(spark, source).collect()), key=repr)
+    again = sorted(map(tuple, jobs.term_volume_stream_job(spark, source).collect()), key=repr)
+    assert first and first == again
