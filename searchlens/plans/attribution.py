@@ -15,15 +15,19 @@ ORDER_COLUMNS = (
 )
 
 
+def is_search_checkout(cfg: SearchConfig = DEFAULT):
+    """A completed checkout credited to one of the search features."""
+    return ((F.col("conversion_event_label") == F.lit(cfg.conversion_label))
+            & F.col("product_feature").isin(*cfg.search_features))
+
+
 def credited_checkouts(attributions: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
     """Search-credited checkouts dated in local time, with the order id from the payload.
 
     Keeps the raw ``store_id`` and ``conversion_event_time`` for later joins.
     """
     event_date = local_day(F.col("conversion_event_time"), cfg.local_zone)
-    credited = attributions.where(
-        (F.col("conversion_event_label") == F.lit(cfg.conversion_label))
-        & F.col("product_feature").isin(*cfg.search_features))
+    credited = attributions.where(is_search_checkout(cfg))
     return (credited
             .select(
                 event_date.alias("event_date"),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.config import DEFAULT, SearchConfig
-from searchlens.functions.columns import cents_to_amount, json_text
+from searchlens.functions.columns import cents_to_amount, json_text, local_day
 from searchlens.operators.counting import combine_on_keys, distinct_count, summed
 from searchlens.operators.sequences import LAST, previous_in_group
-from searchlens.plans.attribution import credited_checkouts
+from searchlens.plans.attribution import credited_checkouts, is_search_checkout
 
 
 def _delivery_values(deliveries: DataFrame) -> DataFrame:
@@ -104,7 +104,14 @@ def search_to_order_latency(attributions: DataFrame, base: DataFrame, cfg: Searc
     search at the checkout's own time sorts first). The stream is ordered by
     a range-partitioned scan, so a very long session does not become one task.
     """
-    c = credited_checkouts(attributions.distinct(), cfg)
+    # Identical attribution rows count once. They are told apart by a digest of the whole row,
+    # so the wide JSON payload is hashed where it is read instead of being shuffled.
+    digest = F.sha2(F.to_json(F.struct(*attributions.columns)), 256)
+    slim = (attributions.where(is_search_checkout(cfg))
+            .select("conversion_event_time", "device_id", "conversion_event_session_id", "product_feature",
+                    digest.alias("_row"))
+            .distinct())
+    c = slim.where(local_day(F.col("conversion_event_time"), cfg.local_zone) >= F.lit(cfg.cutover))
     has_keys = F.col("device_id").isNotNull() & F.col("conversion_event_session_id").isNotNull()
     keyed = c.where(has_keys).select(
         F.col("conversion_event_session_id").alias("session_id"), "device_id",
