@@ -157,6 +157,10 @@ def country_funnel_daily_job(spark, input_dir):
     return funnels.country_funnel_daily(_base(_inputs(spark, input_dir)))
 
 
+def district_funnel_daily_job(spark, input_dir):
+    return funnels.district_funnel_daily(_base(_inputs(spark, input_dir)))
+
+
 def origin_mix_daily_job(spark, input_dir):
     return funnels.origin_mix_daily(_base(_inputs(spark, input_dir)))
 

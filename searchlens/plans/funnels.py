@@ -92,6 +92,16 @@ def country_funnel_daily(base: DataFrame) -> DataFrame:
     return COUNTRY.measure(items, keys).select(*keys, "search_sessions", *_FUNNEL_FLAGS, "searching_devices")
 
 
+def district_funnel_daily(base: DataFrame) -> DataFrame:
+    """Daily funnel and searching devices per district of the search (NULL a group), in one pass."""
+    keys = ["dte", "district_name"]
+    items = COUNTRY.explode(with_day(base), keys, {
+        "search_sessions": F.col("search_id"), "searching_devices": F.col("device_id")}, _funnel_conditions())
+    out = COUNTRY.measure(items, keys)
+    return out.select(*keys, "search_sessions", *_FUNNEL_FLAGS, "searching_devices",
+                      safe_ratio(F.col("zero_result_sessions"), F.col("search_sessions")).alias("zero_result_rate"))
+
+
 def origin_mix_daily(base: DataFrame) -> DataFrame:
     f = distinct_id_counts(with_day(base), ["dte", "origin", "platform"], "search_id", {"clicked_sessions": _clicked()})
     return f.select("dte", "origin", "platform", "search_sessions", "clicked_sessions",
@@ -203,3 +213,7 @@ JOIN (SELECT platform, count(DISTINCT search_id) AS n FROM search_base GROUP BY
 
 FUNNEL_BY_BUCKET_DAILY_BODY = f"""{_duck_funnel(f"{_DAY} AS dte, b.volume_bucket", _ZERO_SQL)}
 FROM search_base s LEFT JOIN volume_buckets b ON b.search_term = s.search_term GROUP BY ALL"""
+
+DISTRICT_FUNNEL_DAILY_BODY = f"""SELECT *, CASE WHEN search_sessions > 0 THEN zero_result_sessions / search_sessions END AS zero_result_rate
+FROM ({_duck_funnel(f"{_DAY} AS dte, district_name", _ZERO_SQL)}, count(DISTINCT device_id) AS searching_devices
+      FROM search_base GROUP BY ALL)"""

@@ -52,6 +52,7 @@ BUCKET_MIGRATION_SQL = _with(BUCKET_MIGRATION_BODY_SQL.lstrip().rstrip(), body="
 TERM_FUNNEL_DAILY_SQL = _base_only(funnels.TERM_FUNNEL_DAILY_BODY)
 TERM_FUNNEL_TOTALS_SQL = _base_only(funnels.TERM_FUNNEL_TOTALS_BODY)
 COUNTRY_FUNNEL_DAILY_SQL = _base_only(funnels.COUNTRY_FUNNEL_DAILY_BODY)
+DISTRICT_FUNNEL_DAILY_SQL = _base_only(funnels.DISTRICT_FUNNEL_DAILY_BODY)
 ORIGIN_MIX_DAILY_SQL = _base_only(funnels.ORIGIN_MIX_DAILY_BODY)
 LOGGED_OUT_SHARE_DAILY_SQL = _base_only(funnels.LOGGED_OUT_SHARE_DAILY_BODY)
 SEARCH_TYPE_MIX_DAILY_SQL = _base_only(funnels.SEARCH_TYPE_MIX_DAILY_BODY)
