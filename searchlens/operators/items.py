@@ -57,6 +57,10 @@ class ItemMeasures:
         conditions = dict(conditions or {})
         structs = []
         for name, col in items.items():
+            # A sum measure may name its items, (id, value): each distinct id's value is added once.
+            ident = None
+            if isinstance(col, tuple):
+                ident, col = col
             if name in self.rows:
                 col = F.when(col.isNotNull(), F.lit(None).cast("long"))
             is_count = name in self.counts
@@ -65,7 +69,8 @@ class ItemMeasures:
                 for f in self.flags]
             structs.append(F.struct(
                 F.lit(self.kind(name)).alias("kind"),
-                (col.cast("string") if is_count else F.lit(None).cast("string")).alias("item"),
+                (col.cast("string") if is_count else
+                 ident.cast("string") if ident is not None else F.lit(None).cast("string")).alias("item"),
                 (F.lit(None).cast("long") if is_count else col.cast("long")).alias("value"),
                 *flag_cols))
         exploded = df.select(*keys, F.explode(F.array(*structs)).alias("_i")).select(*keys, "_i.*")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from searchlens.config import DEFAULT, SearchConfig
 from searchlens.functions.columns import cents_to_amount, json_text, local_day
 from searchlens.operators.counting import combine_on_keys, distinct_count, summed
+from searchlens.operators.items import ItemMeasures
+from searchlens.operators.joins import left_join_spread
 from searchlens.operators.sequences import LAST, previous_in_group
 from searchlens.plans.attribution import credited_checkouts, is_search_checkout
 
@@ -31,20 +33,27 @@ def _gmv_total(default_zero: bool = True):
     return total.cast("decimal(38,2)")
 
 
+FEATURE_GMV = ItemMeasures(counts=("orders", "devices"), sums=("_gmv_cents",),
+                           flags={"matched_orders": "orders"}, primary="orders")
+
+
 def attributed_gmv_by_feature(attributions: DataFrame, deliveries: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
+    """Daily credited orders, matched orders, devices and order value per product feature, in one pass.
+
+    Each credited checkout is joined once to its order's deliveries; value is added once per
+    distinct delivery, so repeated checkouts never double it and a split cart's deliveries both count.
+    """
     keys = ["event_date", "product_feature"]
-    c = credited_checkouts(attributions, cfg)
-    orders = c.select(*keys, "order_uuid").where(F.col("order_uuid").isNotNull()).distinct()
-    carts = deliveries.select(F.col("order_cart_uuid").alias("_cart")).where(F.col("_cart").isNotNull()).distinct()
-    matched = orders.join(carts, orders.order_uuid == carts._cart, "left_semi")
-    return combine_on_keys(keys, [
-        c.select(*keys).distinct(),
-        orders.groupBy(*keys).agg(F.count("*").alias("orders")),
-        matched.groupBy(*keys).agg(F.count("*").alias("matched_orders")),
-        distinct_count(c, keys, F.col("device_id"), "devices"),
-        _gmv_of_orders(orders, keys, deliveries),
-    ], {"orders": summed("orders"), "matched_orders": summed("matched_orders"), "devices": summed("devices"),
-        "gmv": _gmv_total()})
+    d = deliveries.select("order_cart_uuid", "delivery_id", "gov")
+    spread = ["device_id", "conversion_event_time", "conversion_event_session_id", "store_id"]
+    rows = left_join_spread(credited_checkouts(attributions, cfg), d, F.col("order_uuid"), "order_cart_uuid", spread)
+    items = FEATURE_GMV.explode(rows, keys, {
+        "orders": F.col("order_uuid"), "devices": F.col("device_id"),
+        "_gmv_cents": (F.col("delivery_id"), F.col("gov")),
+    }, {"matched_orders": F.col("delivery_id").isNotNull()})
+    out = FEATURE_GMV.measure(items, keys)
+    gmv = F.coalesce(cents_to_amount(F.col("_gmv_cents"), 38), F.lit(0).cast("decimal(38,2)"))
+    return out.select(*keys, "orders", "matched_orders", "devices", gmv.alias("gmv"))
 
 
 def attributed_gmv_by_business_line(attributions: DataFrame, deliveries: DataFrame, vertical_stores: DataFrame,
