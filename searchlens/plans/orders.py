@@ -56,21 +56,30 @@ def attributed_gmv_by_feature(attributions: DataFrame, deliveries: DataFrame, cf
     return out.select(*keys, "orders", "matched_orders", "devices", gmv.alias("gmv"))
 
 
+LINE_GMV = ItemMeasures(counts=("orders",), sums=("_gmv_cents",), primary="orders")
+
+
 def attributed_gmv_by_business_line(attributions: DataFrame, deliveries: DataFrame, vertical_stores: DataFrame,
                                     cfg: SearchConfig = DEFAULT) -> DataFrame:
-    """Orders and value per business line of the ordering store; unlisted stores as 'unlisted'."""
+    """Orders and value per business line of the ordering store; unlisted stores as 'unlisted'.
+
+    A store listed under two lines counts in both. One join to the (small) store lines, one to
+    the deliveries, then one two-step aggregation that adds each delivery's value once.
+    """
     keys = ["event_date", "business_line"]
     lines = vertical_stores.where(F.col("business_line").isNotNull()).select(
         F.col("store_id").alias("_store"), "business_line").distinct()
     c = credited_checkouts(attributions, cfg)
     c = c.join(lines, c.store_id == lines._store, "left").withColumn(
         "business_line", F.coalesce(F.col("business_line"), F.lit("unlisted")))
-    orders = c.select(*keys, "order_uuid").where(F.col("order_uuid").isNotNull()).distinct()
-    return combine_on_keys(keys, [
-        c.select(*keys).distinct(),
-        orders.groupBy(*keys).agg(F.count("*").alias("orders")),
-        _gmv_of_orders(orders, keys, deliveries),
-    ], {"orders": summed("orders"), "gmv": _gmv_total()})
+    d = deliveries.select("order_cart_uuid", "delivery_id", "gov")
+    spread = ["device_id", "conversion_event_time", "conversion_event_session_id", "store_id", "business_line"]
+    rows = left_join_spread(c, d, F.col("order_uuid"), "order_cart_uuid", spread)
+    items = LINE_GMV.explode(rows, keys, {"orders": F.col("order_uuid"),
+                                          "_gmv_cents": (F.col("delivery_id"), F.col("gov"))})
+    out = LINE_GMV.measure(items, keys)
+    gmv = F.coalesce(cents_to_amount(F.col("_gmv_cents"), 38), F.lit(0).cast("decimal(38,2)"))
+    return out.select(*keys, "orders", gmv.alias("gmv"))
 
 
 def unmatched_attribution_orders(attributions: DataFrame, deliveries: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
