@@ -28,7 +28,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(rows: SparseRows, dense: np.ndarray, labels: np.ndarray, use: np.ndarray, n_features: int,
-                 keep: int = 5_000, penalty: float = 1e-5, steps: int = 300) -> tuple[np.ndarray, np.ndarray, float]:
+                 keep: int = 2_000, penalty: float = 1e-5, steps: int = 200) -> tuple[np.ndarray, np.ndarray, float]:
     """Weights of the sparse features, of the ``dense`` columns, and the intercept.
 
     ``use`` marks the training rows. Only the ``keep`` features that differ
