@@ -158,13 +158,28 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, doc_id: str = "doc_id"
     return selected.mapInArrow(score, schema)
 
 
-def quality_and_toxicity(spark: SparkSession, input_dir: str) -> tuple[DataFrame, ToxicityChain]:
-    """The documents, and a chain from low quality to toxicity trained on the labels of ``input_dir``."""
-    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{input_dir}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    return docs, train_on_labels(docs, labels, ("low_quality", "toxic"))
+def drop_toxic(docs: DataFrame, chain: ToxicityChain, category: str = "toxic", text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text is over the cut for ``category``; all columns stay."""
+    place = chain.categories.index(category)
+    sent = docs.sparkSession.sparkContext.broadcast((chain.categories, chain.models))
+
+    @F.pandas_udf("boolean")
+    def is_toxic(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        reader, model = WordFeatures(), ToxicityChain(*sent.value)
+        for texts in batches:
+            p = model.predict(SparseRows([reader.of_text(t) for t in texts]))
+            yield pd.Series(p[:, place] > model.models[place][3])
+
+    return docs.where(~is_toxic(F.col(text)))
+
+
+def label_categories(labels: DataFrame) -> DataFrame:
+    """The chain's categories from a table of quality and toxicity labels."""
+    return labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
 
 
 def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Chained probabilities of low quality and toxicity for every document."""
-    return score_toxicity(*quality_and_toxicity(spark, input_dir))
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    labels = label_categories(spark.read.parquet(f"{input_dir}/labels.parquet"))
+    return score_toxicity(docs, train_on_labels(docs, labels, ("low_quality", "toxic")))
