@@ -7,6 +7,7 @@ written. Everything else returns a lazily planned DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from searchlens.plans import (
 from searchlens.plans.refresh import USAGE_PARTITIONING
 from searchlens.session import target_root
 from searchlens.sources.schemas import TERM_DASHBOARD, USAGE_RATE
-from searchlens.sources.tables import Inputs, read_materialized, replace_partitions, replace_table, table_exists
+from searchlens.sources.tables import Inputs, latest_version, read_version, replace_partitions, replace_table
 
 
 def _inputs(spark: SparkSession, input_dir: str) -> Inputs:
@@ -61,8 +62,7 @@ def _buckets_written(spark: SparkSession, input_dir: str, cfg: SearchConfig) ->
     if not _gate_open(i):
         return buckets
     root = target_root(spark)
-    replace_table(buckets, root, BUCKET_TABLE)
-    return read_materialized(spark, root, BUCKET_TABLE)
+    return read_version(spark, replace_table(buckets, root, BUCKET_TABLE))
 
 
 def volume_buckets_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -87,8 +87,7 @@ def _usage_written(spark: SparkSession, input_dir: str, cfg: SearchConfig) -> Da
     i = _inputs(spark, input_dir)
     rows = usage.usage_rate(i.visitors, _base(i, cfg), _orders(i, cfg), i.usage_archive, cfg)
     root = target_root(spark)
-    replace_table(rows, root, USAGE_TABLE, USAGE_PARTITIONING)
-    return read_materialized(spark, root, USAGE_TABLE, USAGE_RATE)
+    return read_version(spark, replace_table(rows, root, USAGE_TABLE, USAGE_PARTITIONING), USAGE_RATE)
 
 
 def usage_rate_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -105,11 +104,9 @@ def _dashboard_written(spark: SparkSession, input_dir: str, cfg: SearchConfig) -
     root = target_root(spark)
     if not _gate_open(i):
         raise refresh.IntentsNotReady([(BUCKET_TABLE, "skipped", None), (DASHBOARD_TABLE, "skipped", None)])
-    replace_table(volume.volume_buckets(_base(i, cfg), cfg), root, BUCKET_TABLE)
-    buckets = read_materialized(spark, root, BUCKET_TABLE)
+    buckets = read_version(spark, replace_table(volume.volume_buckets(_base(i, cfg), cfg), root, BUCKET_TABLE))
     rows = dashboard.term_dashboard(_base(i, cfg), buckets, i.term_intents, i.dashboard_archive, cfg)
-    replace_table(rows, root, DASHBOARD_TABLE)
-    return read_materialized(spark, root, DASHBOARD_TABLE, TERM_DASHBOARD)
+    return read_version(spark, replace_table(rows, root, DASHBOARD_TABLE), TERM_DASHBOARD)
 
 
 def term_dashboard_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -132,15 +129,21 @@ def refresh_rerun_after_stop_job(spark: SparkSession, input_dir: str) -> DataFra
 
 
 def usage_rate_incremental_job(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Replace only the last four days of the usage table; returns the table's contents."""
+    """Replace only the last four days of the usage table kept for these inputs; returns the table's contents.
+
+    The table is built whole, with exact counts, when there is none yet. No other job writes it.
+    """
     i = _inputs(spark, input_dir)
     root = target_root(spark)
-    if not table_exists(spark, root, USAGE_TABLE):
-        _usage_written(spark, input_dir, DEFAULT)
+    name = f"{USAGE_TABLE}_incremental_{hashlib.sha256(input_dir.encode()).hexdigest()[:12]}"
+    path = latest_version(spark, root, name)
+    if path is None:
+        rows = usage.usage_rate(i.visitors, _base(i), _orders(i), i.usage_archive)
+        return read_version(spark, replace_table(rows, root, name, USAGE_PARTITIONING), USAGE_RATE)
     lo, hi = usage_analytics.refresh_window(i.visitors)
     recent = usage_analytics.usage_for_days(i.visitors, _base(i), _orders(i), i.usage_archive, lo, hi)
-    replace_partitions(recent, root, USAGE_TABLE, USAGE_PARTITIONING)
-    return read_materialized(spark, root, USAGE_TABLE, USAGE_RATE)
+    replace_partitions(recent, path, USAGE_PARTITIONING)
+    return read_version(spark, path, USAGE_RATE)
 
 
 # Funnels ------------------------------------------------------------------------------------
@@ -384,7 +387,10 @@ def archive_overlap_job(spark, input_dir):
 
 
 def dashboard_weekly_rollup_job(spark, input_dir):
-    return usage_analytics.dashboard_weekly_rollup(term_dashboard_job(spark, input_dir))
+    i = _inputs(spark, input_dir)
+    base = _base(i)
+    rows = dashboard.term_dashboard(base, volume.volume_buckets(base), i.term_intents, i.dashboard_archive)
+    return usage_analytics.dashboard_weekly_rollup(rows)
 
 
 # Approximate --------------------------------------------------------------------------------

@@ -141,7 +141,7 @@ def search_to_order_latency(attributions: DataFrame, base: DataFrame, cfg: Searc
                         F.lit(None).cast("string").alias("product_feature"), F.col("t").alias("search_t")))
     stream = previous_in_group(keyed.unionByName(searches), ["session_id", "device_id"], ["t", "kind"],
                                "search_t", "last_search", LAST)
-    latency = (F.unix_micros(F.col("t").cast("timestamp")) - F.unix_micros(F.col("last_search").cast("timestamp"))) / 1e6
+    latency = (F.col("t") - F.col("last_search")).cast("interval second").cast("decimal(18,6)").cast("double")
     matched = stream.where(F.col("kind") == 1).select("product_feature", "last_search", latency.alias("lat"))
     per_feature = matched.groupBy("product_feature").agg(
         F.count("last_search").alias("with_search"),

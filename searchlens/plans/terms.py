@@ -176,9 +176,11 @@ def _clicked_positions(base: DataFrame) -> DataFrame:
 
 
 def mean_click_position(base: DataFrame) -> DataFrame:
-    """Mean first-click position per term, each clicked search counted once at its smallest position."""
-    per_id = _clicked_positions(base).groupBy("search_term", "search_id").agg(
-        F.min("first_clicked_position").alias("p"))
+    """Mean first-click position per term, each clicked search counted once at the smallest position of all its rows."""
+    term = F.struct("search_term")  # a struct, since collect_set leaves out NULL terms
+    per_id = _clicked_positions(base).groupBy("search_id").agg(
+        F.min("first_clicked_position").alias("p"), F.collect_set(term).alias("terms")).select(
+        "search_id", "p", F.inline("terms"))
     return per_id.groupBy("search_term").agg(F.count("*").alias("clicked_sessions"),
                                              F.avg(F.col("p").cast("double")).alias("mean_click_position"))
 
@@ -304,7 +306,8 @@ ZERO_RESULT_TERMS_BY_DISTRICT_BODY = """SELECT * FROM (
 _CLICKED_IDS = """FROM search_base WHERE is_search_clicked = 1 AND search_id IS NOT NULL AND first_clicked_position >= 0"""
 
 MEAN_CLICK_POSITION_BODY = f"""SELECT search_term, count(*) AS clicked_sessions, avg(p) AS mean_click_position
-FROM (SELECT search_term, search_id, min(first_clicked_position) AS p {_CLICKED_IDS} GROUP BY ALL) GROUP BY 1"""
+FROM (SELECT DISTINCT search_term, search_id, min(first_clicked_position) OVER (PARTITION BY search_id) AS p
+      {_CLICKED_IDS}) GROUP BY 1"""
 
 CLICK_POSITION_HISTOGRAM_BODY = f"""SELECT CAST(position AS INTEGER) AS position, count(*) AS clicked_sessions,
   count(*) / sum(count(*)) OVER () AS share

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,10 +28,7 @@ def build_session(master: str | None = None, app_name: str = "searchlens", **con
 
 def target_root(spark: SparkSession) -> str:
     """Folder under which output tables are written: the session's warehouse."""
-    root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        configured = os.path.join(target_root(spark), "_checkpoints")
+        configured = f"{target_root(spark).rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 

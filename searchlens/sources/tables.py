@@ -1,18 +1,23 @@
 """Reading the input tables and replacing output tables.
 
 Inputs live as Parquet under one root folder, one ``<name>.parquet`` per
-table. Outputs are Parquet folders under a target root; replacing one
-overwrites it whole.
+table. Outputs are Parquet folders under a target root, a new one for every
+build, and views that show the newest.
 """
 
 from __future__ import annotations
 
+import threading
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.sources.schemas import INPUT_SCHEMAS
 
+_PUBLISHING = threading.Lock()
+
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read input table ``name`` under ``root`` with its declared schema."""
@@ -71,40 +76,50 @@ def table_path(target_root: str, name: str) -> str:
 
 
 def replace_table(df: DataFrame, target_root: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Create or wholly replace output table ``name`` under ``target_root``.
+    """Build a new version of output table ``name`` and return its folder.
 
-    Spark's overwrite first clears the folder, including anything a stopped
-    earlier attempt left behind, then commits the new files; a rerun therefore
-    always ends with exactly one run's rows. Readers that scan the folder while
-    it is being replaced can see it empty, as with any non-transactional table.
+    Each version has a folder of its own, so neither a stopped attempt nor a
+    build at the same time touches the rows that others read. Once written, it
+    becomes what the view ``name`` shows. Older versions stay until their owner
+    removes them.
     """
-    path = table_path(target_root, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        # One shuffle so each partition folder gets its files from one task.
-        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    path = f"{table_path(target_root, name)}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    # One shuffle so each partition folder gets its files from one task.
+    writer = df.repartition(*partition_by).write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
+    publish(df.sparkSession, name, path)
     return path
 
 
-def replace_partitions(df: DataFrame, target_root: str, name: str, partition_by: tuple[str, ...]) -> str:
-    """Replace only the partitions of ``name`` that ``df`` has rows for; the rest stay untouched."""
-    path = table_path(target_root, name)
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Show the rows in ``path`` as view ``name`` of the schema that ``searchlens.schema`` names (default: the current one)."""
+    schema = spark.conf.get("searchlens.schema", None) or spark.catalog.currentDatabase()
+    with _PUBLISHING:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Replace only the partitions in folder ``path`` that ``df`` has rows for; the rest stay untouched."""
     (df.repartition(*partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-    return path
 
 
-def read_materialized(spark: SparkSession, target_root: str, name: str, schema=None) -> DataFrame:
-    """Read back an output table that an earlier build wrote, columns in ``schema`` order if given."""
+def latest_version(spark: SparkSession, target_root: str, name: str) -> str | None:
+    """Folder of the newest finished version of output table ``name``."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(table_path(target_root, name) + "/*/_SUCCESS")
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found)
+    return max((f.getPath().getParent().toString() for f in files or ()), default=None)
+
+
+def read_version(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The rows that a build wrote to ``path``, columns in ``schema`` order if given."""
     if schema is None:
-        return spark.read.parquet(table_path(target_root, name))
-    df = spark.read.schema(schema).parquet(table_path(target_root, name))
-    return df.select(*schema.fieldNames())
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def table_exists(spark: SparkSession, target_root: str, name: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(target_root, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(table_path(target_root, name) + "/_SUCCESS"))
+def read_materialized(spark: SparkSession, target_root: str, name: str, schema=None) -> DataFrame:
+    """The newest version of an output table."""
+    return read_version(spark, latest_version(spark, target_root, name), schema)

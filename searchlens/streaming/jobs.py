@@ -91,7 +91,9 @@ def start_hourly_search_volume_stream(spark: SparkSession, input_root: str, outp
                                       cfg: SearchConfig = DEFAULT, available_now: bool = True,
                                       max_files: int | None = None) -> StreamingQuery:
     """Searches and exact distinct search ids per hour and platform."""
-    hour = F.date_trunc("hour", F.col("search_event_start_timestamp")).cast("timestamp_ntz")
+    # Whole hours of the zoneless clock; date_trunc would go through the session's time zone.
+    start = F.col("search_event_start_timestamp")
+    hour = start - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(start), F.extract(F.lit("SECOND"), start))
     state = _base_stream(spark, input_root, cfg, max_files).groupBy(
         hour.alias("window_start"), "platform", "search_id").agg(F.count("*").alias("_rows"))
 
