@@ -89,7 +89,7 @@ def fit_chain(texts: Sequence[str | None], labels: np.ndarray, categories: Seque
 
 
 def _fit(rows: SparseRows, labels: np.ndarray, categories: Sequence[str]) -> ToxicityChain:
-    fold = np.arange(len(rows)) % FOLDS
+    fold = np.random.default_rng(0).permutation(len(rows)) % FOLDS
     everything = np.ones(len(rows), bool)
     earlier, models = np.zeros((len(rows), 0)), []
     for k in range(len(categories)):
