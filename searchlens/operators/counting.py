@@ -2,7 +2,7 @@
 
 Spark rewrites several ``COUNT(DISTINCT ...)`` in one aggregate into an
 ``Expand`` that copies every row once per distinct measure before the shuffle.
-The dashboards need up to eight such measures over one id, so instead each
+Daily tables need up to eight such measures over one id, so instead each
 (group, id) pair is first reduced to one row of 0/1 flags (shuffled on group
 and id together, so a hot group still spreads over many tasks), and the
 second aggregation adds the flags up with map-side partial aggregation.
