@@ -132,3 +132,21 @@ def test_previous_in_group_matches_window(spark):
     got_last = {r.seq: r.p for r in previous_in_group(df, ["s", "d"], order, "v", "p", LAST, partitions=9).collect()}
     assert got_lag == want_lag
     assert got_last == want_last
+
+
+def test_components_of_a_long_chain_with_the_smallest_node_last(spark):
+    from searchlens.operators.components import connected_components
+
+    chain = [*range(1, 302), 0]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    labels = connected_components(spark.createDataFrame([(n,) for n in chain], "node long"), edges).collect()
+    assert len(labels) == 302 and {r["component"] for r in labels} == {0}
+
+
+def test_only_valid_json_gives_a_text(spark):
+    from searchlens.functions.columns import json_text
+
+    # Texts broken on purpose, after a valid one.
+    texts = ['{"id": "a"}', "{'id': 'a'}", '{"id": "a"} x', '{"id": "a\tb"}', '{"id": "a"},{"b": 1}', '{"id": "a"', None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string")
+    assert [r["id"] for r in df.orderBy("n").select(json_text(df["t"], "id").alias("id")).collect()] == ["a"] + [None] * 6
