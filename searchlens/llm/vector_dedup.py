@@ -1,82 +1,98 @@
 """Near-duplicate embeddings, found by counting collisions in many one-dimensional projections.
 
-Unit vectors are projected on many random directions and sorted along each.
-Vectors that are close in space are close in every projection, so a window
-centred on one of them holds the other again and again. The dense middle of a
-projection tells little apart, so only its two tails are kept; the more
-vectors there are, the thinner the tails and the more directions. Pairs that
-meet often enough are verified.
-
-A projection of two unit vectors on a random direction is a pair of normal
-variables correlated by their cosine. That gives the chance of a collision at
-the threshold, and from it the count that pairs at the threshold still reach
-with the wanted recall.
+Unit vectors are projected on many directions and sorted along each. Vectors
+that are close in space are close in every projection, so a window centred on
+one of them holds the other again and again. The dense middle of a projection
+tells little apart, so a vector enters only those projections in which it lies
+farthest out. Pairs that meet often enough, in two tables of directions, are
+verified: distant vectors rarely do, as tables are drawn independently.
+
+The directions are signed sums of a few random base directions. A vector lies
+farthest out on the sums of the base directions on which it lies farthest out
+itself, so these are found without computing the others: the number of
+directions grows with the vectors, the work per vector hardly does.
+
+The projections of two unit vectors on a random direction are two normal
+variables correlated by their cosine. Pairs drawn that way show how many
+tables it takes until pairs at the threshold meet in two of them with the
+wanted recall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 from math import comb
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm.vectors import matrix, usable_vectors
 from searchlens.operators.components import connected_components
 from searchlens.session import checkpoint_root
 
-# Vectors that a tail holds on average, and collisions that a pair at the threshold has on average.
-TAIL_ROWS = 20
-MEAN_COLLISIONS = 10
-RECALL = 0.995
+# Vectors that a projection holds on average.
+TAIL_ROWS = 2
+RECALL = 0.998
+SIMULATED_PAIRS = 10_000
+MOST_BASES = 256
 BLOCK_ROWS = 2_000
-DIRECTIONS_AT_ONCE = 2_048
 SEED = 20_240_101
 
 
 @dataclass(frozen=True)
 class Projections:
-    """``directions`` random directions, tails from ``cut`` on, half width of the window, collisions to reach."""
+    """``tables`` sets of ``bases`` base directions, summed ``summed`` at a time, and half the width of the window."""
 
-    directions: int
-    cut: float
+    tables: int
+    bases: int
+    summed: int
     window: float
-    count: int
 
 
 def calibrated(rows: int, cosine: float) -> Projections:
     """Projections for ``rows`` vectors that find pairs of at least ``cosine`` with the wanted recall."""
-    share = min(0.1, TAIL_ROWS / max(rows, 1))
-    cut = NormalDist().inv_cdf(1 - share)
-    window = 2.5 * (2 - 2 * cosine) ** 0.5
-    # First variable drawn inside the tail by its quantiles, second one given the first.
-    first = np.array([NormalDist().inv_cdf(1 - share * (i + 0.5) / 400) for i in range(400)])
-    second = NormalDist(0, (1 - cosine**2) ** 0.5)
-    meets = float(np.mean([max(0.0, second.cdf(z + window - cosine * z) - second.cdf(max(cut, z - window) - cosine * z)) for z in first]))
-    directions = int(np.ceil(MEAN_COLLISIONS / (2 * share * meets)))
-    p, trials, missed, count = share * meets, 2 * directions, 0.0, 0
-    while count < MEAN_COLLISIONS:
-        missed += comb(trials, count) * p**count * (1 - p) ** (trials - count)
-        if missed > 1 - RECALL:
-            break
-        count += 1
-    return Projections(directions, cut, window, max(count, 1))
-
-
-def tail_entries(units: np.ndarray, plan: Projections) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, tail number and value of every projection beyond the cut."""
+    summed, bases = 2, 3
+    while rows * (summed + 1) > TAIL_ROWS * 2**summed * comb(bases, summed):
+        bases += 1
+        if bases > MOST_BASES:
+            summed, bases = summed + 1, summed + 2
+    window = max(2.5 * (2 - 2 * cosine) ** 0.5, 0.01)
+    random = np.random.default_rng(SEED)
+    met, tables = np.zeros(SIMULATED_PAIRS), 0
+    while np.mean(met >= 2) < RECALL:
+        one, noise = random.standard_normal((2, SIMULATED_PAIRS, bases))
+        (tail, value), (other_tail, other_value) = (
+            farthest_sums(values, summed) for values in (one, cosine * one + (1 - cosine**2) ** 0.5 * noise))
+        near = np.abs(value[:, :, None] - other_value[:, None, :]) <= window
+        met += (near & (tail[:, :, None] == other_tail[:, None, :])).any((1, 2))
+        tables += 1
+    return Projections(tables, bases, summed, window)
+
+
+def farthest_sums(values: np.ndarray, summed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of base projections: the directions it lies farthest out on, as numbers, and its projections on them."""
+    far = np.sort(np.argpartition(-np.abs(values), summed, axis=1)[:, :summed + 1], axis=1)
+    value = np.take_along_axis(values, far, axis=1)
+    signed = 2 * far.astype(np.int64) + (value > 0)
+    tails, sums = [], []
+    for chosen in combinations(range(summed + 1), summed):
+        tails.append(signed[:, chosen] @ (2 * values.shape[1]) ** np.arange(summed, dtype=np.int64))
+        sums.append(np.abs(value[:, chosen]).sum(1) / summed**0.5)
+    return np.stack(tails, 1), np.stack(sums, 1)
+
+
+def tail_entries(units: np.ndarray, plan: Projections) -> tuple[np.ndarray, ...]:
+    """Row, table, direction and value of the projections that each unit vector enters."""
     found = []
-    for at in range(0, plan.directions, DIRECTIONS_AT_ONCE):
-        random = np.random.default_rng((SEED, at))
-        width = min(DIRECTIONS_AT_ONCE, plan.directions - at)
-        values = units.astype(np.float32) @ random.standard_normal((units.shape[1], width), np.float32)
-        row, direction = np.nonzero(np.abs(values) >= plan.cut)
-        value = values[row, direction]
-        found.append((row, 2 * (direction + at) + (value > 0), np.abs(value)))
+    for table in range(plan.tables):
+        bases = np.random.default_rng((SEED, table)).standard_normal((units.shape[1], plan.bases))
+        tail, value = farthest_sums(units @ bases, plan.summed)
+        row = np.repeat(np.arange(len(units)), tail.shape[1])
+        found.append((row, np.full(len(row), table, np.int32), tail.ravel(), value.ravel()))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -104,17 +120,18 @@ def link_vectors(table: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id",
                 for at in range(0, same.num_rows, BLOCK_ROWS):
                     part = same.slice(at, BLOCK_ROWS)
                     vectors = matrix(part.column(1))
-                    row, tail, value = tail_entries(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), plan)
+                    row, table_no, tail, value = tail_entries(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), plan)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(row)), pa.array(np.full(len(row), length, np.int32)),
-                         pa.array(tail.astype(np.int32)), pa.array(value.astype(np.float32))], ["node", "length", "tail", "value"])
+                        [part.column(0).take(pa.array(row)), pa.array(np.full(len(row), length, np.int32)), pa.array(table_no),
+                         pa.array(tail), pa.array(value.astype(np.float32))], ["node", "length", "table", "tail", "value"])
 
     id_type = groups.schema["node"].dataType.simpleString()
-    entries = groups.select("node", "embedding").mapInArrow(project, f"node {id_type}, length int, tail int, value float").checkpoint()
-    near = (entries.alias("a").join(entries.alias("b"), ["length", "tail"])
+    entries = groups.select("node", "embedding").mapInArrow(project, f"node {id_type}, length int, table int, tail long, value float").checkpoint()
+    near = (entries.alias("a").join(entries.alias("b"), ["length", "table", "tail"])
             .where(F.col("a.node") < F.col("b.node")).where(F.abs(F.col("a.value") - F.col("b.value")) <= plan.window))
-    candidates = (near.groupBy(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).count()
-                  .where(F.col("count") >= plan.count).select("src", "dst").checkpoint())
+    candidates = (near.groupBy(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
+                  .agg(F.min("table").alias("first"), F.max("table").alias("last"))
+                  .where("first < last").select("src", "dst").checkpoint())
     checked = _verified(groups, candidates, cosine)
     links = checked.where("node != linked").select(F.col("node").alias("src"), F.col("linked").alias("dst"))
     reached = connected_components(links.select(F.col("src").alias("node")), links)
@@ -133,10 +150,9 @@ def _verified(groups: DataFrame, candidates: DataFrame, cosine: float) -> DataFr
     ends = candidates.select(F.col("src").alias("node")).union(candidates.select("dst"))
     family = connected_components(ends, candidates)
     # What candidates connect is compared in blocks, and every two blocks of a family meet once.
-    order = Window.partitionBy("component").orderBy("node")
-    members = family.withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK_ROWS))
-    last = members.groupBy("component").agg(F.max("block").alias("last"))
-    meeting = members.join(last, "component").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last")))).select(
+    blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    members = family.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    meeting = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", "node", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
 
     def verify(part: pa.Table) -> pa.Table:
@@ -145,7 +161,7 @@ def _verified(groups: DataFrame, candidates: DataFrame, cosine: float) -> DataFr
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         near = units @ units.T >= cosine
         np.fill_diagonal(near, False)
-        if block.min() != block.max():
+        if part["one"][0] != part["two"][0]:
             near &= block[:, None] != block[None, :]  # pairs inside a block are counted where it meets itself
         smallest = np.where(near, node[None, :], node[:, None]).min(1)
         return pa.table({"node": node, "links": near @ copies, "linked": np.minimum(smallest, node)})
