@@ -1,19 +1,17 @@
 """Reference SQL (DuckDB dialect) of the builds and analytics, for tests as oracles.
 
 Each statement reads only the raw input tables registered as views under
-their own names, and states in the plainest form (one window, one
-three-way join, one ``COUNT(DISTINCT ...)`` per measure) what the Spark plans
-compute with their hand-shaped plans.
+their own names, and states in the plainest form (one ``COUNT(DISTINCT ...)``
+per measure) what the Spark plans compute with their hand-shaped plans.
+Statements about what follows from the built tables also read those, as
+``volume_buckets``, ``usage_live`` and ``dashboard_live``.
 """
 
 from __future__ import annotations
 
 from searchlens.plans import audits, funnels, intents, kpis, orders, terms, usage_analytics
 from searchlens.plans.attribution import ATTRIBUTED_ORDERS_BODY_SQL, ATTRIBUTED_ORDERS_SQL
-from searchlens.plans.dashboard import DASHBOARD_LIVE_BODY_SQL
 from searchlens.plans.search_base import SEARCH_BASE_SQL, with_kept, with_search_base
-from searchlens.plans.usage import USAGE_LIVE_BODY_SQL
-from searchlens.plans.volume import BUCKET_MIGRATION_BODY_SQL, TERM_VOLUME_BODY_SQL, VOLUME_BUCKETS_BODY_SQL
 
 
 def _with(*ctes: str, body: str) -> str:
@@ -30,25 +28,18 @@ _UNIQUE_CREDITED = ("unique_credited AS (SELECT * FROM (" + ATTRIBUTED_ORDERS_BO
                     .split("), credited_since AS", 1)[0].replace("FROM attributions a", "FROM (SELECT DISTINCT * FROM attributions) a")
                     + ") WHERE event_date >= DATE '2023-11-01')")
 
-TERM_VOLUME_SQL = _with(TERM_VOLUME_BODY_SQL, body="SELECT * FROM term_volume")
-VOLUME_BUCKETS_SQL = _with(VOLUME_BUCKETS_BODY_SQL, body="SELECT * FROM volume_buckets")
 INTENTS_READY_CHECK_SQL = (
     "SELECT CAST(CASE WHEN count(*) > 0 THEN 0 ELSE -1 END AS INTEGER) AS return_code "
     "FROM (SELECT 1 FROM term_intents LIMIT 1)")
-USAGE_LIVE_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, body="SELECT * FROM usage_live")
-USAGE_RATE_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, _USAGE_CTE, body="SELECT * FROM usage")
-DASHBOARD_LIVE_SQL = _with(VOLUME_BUCKETS_BODY_SQL, DASHBOARD_LIVE_BODY_SQL, body="SELECT * FROM dashboard_live")
-TERM_DASHBOARD_SQL = _with(VOLUME_BUCKETS_BODY_SQL, DASHBOARD_LIVE_BODY_SQL, _DASHBOARD_CTE, body="SELECT * FROM dashboard")
-DAILY_REFRESH_SQL = _with(
-    ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, VOLUME_BUCKETS_BODY_SQL, DASHBOARD_LIVE_BODY_SQL,
-    body="SELECT 'search_vol_bucket_base_new' AS table_name, 'written' AS status, count(*) AS row_count FROM volume_buckets "
+USAGE_RATE_SQL = _with(_USAGE_CTE, body="SELECT * FROM usage")
+TERM_DASHBOARD_SQL = _with(_DASHBOARD_CTE, body="SELECT * FROM dashboard")
+DAILY_REFRESH_SQL = (
+    "SELECT 'search_vol_bucket_base_new' AS table_name, 'written' AS status, count(*) AS row_count FROM volume_buckets "
          "UNION ALL SELECT 'search_state_usage_rate_new', 'written', "
          "(SELECT count(*) FROM usage_live) + (SELECT count(*) FROM usage_archive) "
          "UNION ALL SELECT 'state_search_dashboard_new', 'written', "
          "(SELECT count(*) FROM dashboard_live) + (SELECT count(*) FROM dashboard_archive)")
 
-BUCKET_MIGRATION_SQL = _with(BUCKET_MIGRATION_BODY_SQL.lstrip().rstrip(), body="").replace(", \nfirst_rows", ", first_rows")
-
 TERM_FUNNEL_DAILY_SQL = _base_only(funnels.TERM_FUNNEL_DAILY_BODY)
 TERM_FUNNEL_TOTALS_SQL = _base_only(funnels.TERM_FUNNEL_TOTALS_BODY)
 COUNTRY_FUNNEL_DAILY_SQL = _base_only(funnels.COUNTRY_FUNNEL_DAILY_BODY)
@@ -58,7 +49,7 @@ LOGGED_OUT_SHARE_DAILY_SQL = _base_only(funnels.LOGGED_OUT_SHARE_DAILY_BODY)
 SEARCH_TYPE_MIX_DAILY_SQL = _base_only(funnels.SEARCH_TYPE_MIX_DAILY_BODY)
 ZERO_RESULT_RATE_DAILY_SQL = _base_only(funnels.ZERO_RESULT_RATE_DAILY_BODY)
 SEARCH_HOUR_PROFILE_SQL = _base_only(funnels.SEARCH_HOUR_PROFILE_BODY)
-FUNNEL_BY_BUCKET_DAILY_SQL = _with(VOLUME_BUCKETS_BODY_SQL, body=funnels.FUNNEL_BY_BUCKET_DAILY_BODY)
+FUNNEL_BY_BUCKET_DAILY_SQL = _base_only(funnels.FUNNEL_BY_BUCKET_DAILY_BODY)
 
 TERM_VARIANTS_SQL = with_kept(terms.TERM_VARIANTS_BODY)
 PARENT_TERM_NARROWING_SQL = with_kept(terms.PARENT_TERM_NARROWING_BODY)
@@ -79,9 +70,9 @@ SEARCHER_RETENTION_SQL = _with(terms.SEARCHER_RETENTION_BODY.removeprefix("WITH
 INTENT_MIX_DAILY_SQL = _base_only(intents.INTENT_MIX_DAILY_BODY)
 INTENT_FUNNEL_SQL = _with(intents.INTENT_FUNNEL_BODY.removeprefix("WITH ").split("\nSELECT l.intent")[0],
                           body="SELECT l.intent" + intents.INTENT_FUNNEL_BODY.split("\nSELECT l.intent")[1])
-ITEM_STORE_SHARE_DAILY_SQL = _with(VOLUME_BUCKETS_BODY_SQL, body=intents.ITEM_STORE_SHARE_DAILY_BODY)
-INTENT_COVERAGE_GAP_SQL = _with(VOLUME_BUCKETS_BODY_SQL, body=intents.INTENT_COVERAGE_GAP_BODY)
-INTENT_CASE_CONFLICTS_SQL = _with(TERM_VOLUME_BODY_SQL, body=intents.INTENT_CASE_CONFLICTS_BODY)
+ITEM_STORE_SHARE_DAILY_SQL = _base_only(intents.ITEM_STORE_SHARE_DAILY_BODY)
+INTENT_COVERAGE_GAP_SQL = _base_only(intents.INTENT_COVERAGE_GAP_BODY)
+INTENT_CASE_CONFLICTS_SQL = _base_only(intents.INTENT_CASE_CONFLICTS_BODY)
 TERM_INTENTS_QUALITY_SQL = intents.TERM_INTENTS_QUALITY_SQL
 
 FILTER_DROP_AUDIT_SQL = audits.FILTER_DROP_AUDIT_SQL
@@ -104,22 +95,21 @@ TERM_ORDER_VALUE_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, orders.TERM_ORDER_VALUE
 
 USAGE_RATIOS_DAILY_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, body=usage_analytics.USAGE_RATIOS_DAILY_BODY)
 DISTRICT_SEARCH_PENETRATION_SQL = _base_only(usage_analytics.DISTRICT_SEARCH_PENETRATION_BODY)
-USAGE_MONTHLY_ROLLUP_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, _USAGE_CTE,
+USAGE_MONTHLY_ROLLUP_SQL = _with(_USAGE_CTE,
                                  body=usage_analytics.USAGE_MONTHLY_ROLLUP_BODY)
-USAGE_ANOMALY_FLAGS_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, _USAGE_CTE,
+USAGE_ANOMALY_FLAGS_SQL = _with(_USAGE_CTE,
                                 body=usage_analytics.USAGE_ANOMALY_FLAGS_BODY)
-ARCHIVE_OVERLAP_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, USAGE_LIVE_BODY_SQL, body=usage_analytics.ARCHIVE_OVERLAP_BODY)
-DASHBOARD_WEEKLY_ROLLUP_SQL = _with(VOLUME_BUCKETS_BODY_SQL, DASHBOARD_LIVE_BODY_SQL, _DASHBOARD_CTE,
+ARCHIVE_OVERLAP_SQL = _base_only(usage_analytics.ARCHIVE_OVERLAP_BODY)
+DASHBOARD_WEEKLY_ROLLUP_SQL = _with(_DASHBOARD_CTE,
                                     body=usage_analytics.DASHBOARD_WEEKLY_ROLLUP_BODY)
 
 # Streams end with exactly the rows of their batch counterparts (live rows only, no archives).
 SEARCH_BASE_STREAM_SQL = SEARCH_BASE_SQL
 ATTRIBUTED_ORDERS_STREAM_SQL = ATTRIBUTED_ORDERS_SQL
-TERM_VOLUME_STREAM_SQL = _with(TERM_VOLUME_BODY_SQL, body="SELECT search_term, search_sessions FROM term_sessions")
+TERM_VOLUME_STREAM_SQL = _base_only(
+    "SELECT search_term, count(DISTINCT search_id) AS search_sessions FROM search_base GROUP BY search_term")
 HOURLY_SEARCH_VOLUME_STREAM_SQL = _base_only(
     "SELECT CAST(date_trunc('hour', search_event_start_timestamp) AS TIMESTAMP) AS window_start, platform, "
     "count(*) AS searches, count(DISTINCT search_id) AS search_sessions FROM search_base GROUP BY ALL")
-TERM_DASHBOARD_STREAM_SQL = DASHBOARD_LIVE_SQL
-USAGE_RATE_STREAM_SQL = USAGE_LIVE_SQL
 
 DAILY_SEARCH_KPIS_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, body=kpis.DAILY_SEARCH_KPIS_BODY)

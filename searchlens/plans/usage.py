@@ -118,28 +118,3 @@ def usage_rate(
     cfg: SearchConfig = DEFAULT,
 ) -> DataFrame:
     return append_usage_archive(usage_live(visitors, base, orders, cfg), archive)
-
-
-# Reference SQL (DuckDB) of the usage table in its plain form: the three-way
-# join with every distinct count in one aggregate. Needs the search base and
-# attributed orders CTEs in front of it.
-USAGE_LIVE_BODY_SQL = """
-usage_live AS (
-  SELECT v.event_date AS dte, v.platform, v.district_name, v.submarket_name, v.region_name,
-    count(DISTINCT v.device_id || CAST(v.event_date AS VARCHAR)) AS daily_visits,
-    count(DISTINCT s.device_id || CAST(CAST(s.search_event_start_timestamp AS DATE) AS VARCHAR)) AS visit_w_search_session,
-    count(DISTINCT s.search_id) AS search_sessions,
-    count(DISTINCT CASE WHEN s.is_search_clicked = 1 THEN s.search_id END) AS search_clicked_sessions,
-    count(DISTINCT CASE WHEN s.is_search_converted = 1 THEN s.search_id END) AS search_converted_sessions,
-    count(DISTINCT CASE WHEN s.search_type = 'store_search' AND coalesce(s.num_store_results, 0) = 0
-                        THEN s.search_id END) AS search_null_sessions,
-    CAST(sum(DISTINCT CASE WHEN s.is_search_clicked = 1 THEN s.first_clicked_position END) AS BIGINT) AS first_clicked_position_sum,
-    CAST(sum(DISTINCT CASE WHEN s.is_search_converted = 1 THEN s.first_converted_position END) AS BIGINT) AS first_converted_position_sum,
-    count(DISTINCT v.device_id || CAST(o.event_date AS VARCHAR)) AS daily_search_order_devices,
-    count(DISTINCT o.conversion_event_session_id || o.device_id || CAST(o.new_vertical_store_id AS VARCHAR)) AS nv_search_traffic
-  FROM visitors v
-  LEFT JOIN search_base s ON s.device_id = v.device_id AND CAST(s.search_event_start_timestamp AS DATE) = v.event_date
-  LEFT JOIN attributed_orders o ON o.device_id = v.device_id AND o.event_date = v.event_date
-  WHERE v.event_date >= DATE '2023-11-01'
-  GROUP BY ALL
-)"""

@@ -56,42 +56,3 @@ def bucket_migration(base: DataFrame, first: tuple, last: tuple, cfg: SearchConf
         F.coalesce(F.col("sessions_last"), F.lit(0)).cast("long").alias("sessions_last"),
     )
     return out.where(~F.col("bucket_first").eqNullSafe(F.col("bucket_last")))
-
-
-def duck_volume_ctes(source: str = "search_base", prefix: str = "") -> str:
-    """Reference SQL (DuckDB) CTEs of term volume and buckets over ``source``: one plain window.
-
-    Defines ``{prefix}term_sessions``, ``{prefix}term_volume`` and ``{prefix}volume_buckets``.
-    """
-    return f"""
-{prefix}term_sessions AS (
-  SELECT search_term, count(DISTINCT search_id) AS search_sessions FROM {source} GROUP BY search_term
-), {prefix}term_volume AS (
-  SELECT search_term, search_sessions,
-         CAST(sum(search_sessions) OVER (ORDER BY search_sessions DESC) AS BIGINT) AS volume_cum_sum
-  FROM {prefix}term_sessions
-), {prefix}volume_buckets AS (
-  SELECT search_term, search_sessions, volume_cum_sum,
-    CASE WHEN volume_cum_sum <= (SELECT max(volume_cum_sum) FROM {prefix}term_volume) * 0.57 THEN 'head'
-         WHEN volume_cum_sum <= (SELECT max(volume_cum_sum) FROM {prefix}term_volume) * 0.80 THEN 'torso'
-         WHEN volume_cum_sum <= (SELECT max(volume_cum_sum) FROM {prefix}term_volume) * 0.90 THEN 'tail'
-         ELSE 'long tail' END AS volume_bucket
-  FROM {prefix}term_volume
-)"""
-
-
-TERM_VOLUME_BODY_SQL = duck_volume_ctes()
-VOLUME_BUCKETS_BODY_SQL = TERM_VOLUME_BODY_SQL
-
-# Reference SQL (DuckDB) of bucket migration between the first and last four live weeks.
-BUCKET_MIGRATION_BODY_SQL = """
-first_rows AS (SELECT * FROM search_base
-  WHERE CAST(search_event_start_timestamp AS DATE) BETWEEN DATE '2023-11-01' AND DATE '2023-11-28'),
-last_rows AS (SELECT * FROM search_base
-  WHERE CAST(search_event_start_timestamp AS DATE) BETWEEN DATE '2024-01-04' AND DATE '2024-01-31'),
-""" + duck_volume_ctes("first_rows", "f_") + "," + duck_volume_ctes("last_rows", "l_") + """
-SELECT coalesce(f.search_term, l.search_term) AS search_term, f.volume_bucket AS bucket_first,
-  l.volume_bucket AS bucket_last, coalesce(f.search_sessions, 0) AS sessions_first,
-  coalesce(l.search_sessions, 0) AS sessions_last
-FROM f_volume_buckets f FULL JOIN l_volume_buckets l ON f.search_term IS NOT DISTINCT FROM l.search_term
-WHERE f.volume_bucket IS DISTINCT FROM l.volume_bucket"""

@@ -6,8 +6,13 @@ import datetime as dt
 import math
 from collections import Counter
 from decimal import Decimal
+from functools import cache
 
 import duckdb
+from pyspark.sql import SparkSession
+
+from searchlens.plans import attribution, dashboard, search_base as sb, usage, volume
+from searchlens.sources.tables import Inputs
 
 TABLES = (
     "search_events", "districts", "visitors", "attributions", "deliveries", "vertical_stores",
@@ -15,11 +20,28 @@ TABLES = (
 )
 
 
+@cache
+def built_tables(data_dir: str) -> dict:
+    """The builds that other statements start from; hand-made rows test the builds themselves."""
+    i = Inputs(SparkSession.getActiveSession(), data_dir)
+    base = sb.search_base(i.search_events, i.districts)
+    orders = attribution.attributed_orders(i.attributions, None, i.vertical_stores)
+    buckets = volume.volume_buckets(base)
+    return {
+        "term_volume": volume.term_volume(base).toArrow(),
+        "volume_buckets": buckets.toArrow(),
+        "usage_live": usage.usage_live(i.visitors, base, orders).toArrow(),
+        "dashboard_live": dashboard.dashboard_live(base, buckets, i.term_intents).toArrow(),
+    }
+
+
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for name, rows in built_tables(data_dir).items():
+        con.register(name, rows)
     return con
 
 

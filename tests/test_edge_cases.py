@@ -43,6 +43,16 @@ def test_tied_terms_share_running_total_and_bucket(spark):
     assert buckets == ["head", "tail", "tail", "long tail"]
 
 
+def test_bucket_migration_lists_only_terms_that_moved(spark):
+    early, late = dt.datetime(2023, 11, 5, 12), dt.datetime(2024, 1, 10, 12)
+    rows = [search(search_term="pizza", session_id=f"p{t.month}", search_event_start_timestamp=t) for t in (early, late)]
+    rows += [search(search_term="ramen", session_id=f"r{n}", search_event_start_timestamp=late) for n in range(3)]
+    moved = volume.bucket_migration(_base(spark, rows), (dt.date(2023, 11, 1), dt.date(2023, 11, 28)),
+                                    (dt.date(2024, 1, 4), dt.date(2024, 1, 31)))
+    # Pizza ends the running total in both windows; ramen is new and holds three of four searches.
+    assert [tuple(r) for r in moved.collect()] == [("ramen", None, "torso", 0, 3)]
+
+
 def test_one_dominant_term_leaves_head_empty(spark):
     _, buckets = _buckets_of(spark, [70, 30])
     assert buckets == ["torso", "long tail"]

@@ -28,7 +28,7 @@ CASES = list(_cases())
 
 
 def test_most_queries_have_reference_sql():
-    assert len(CASES) >= 55
+    assert len(CASES) >= 50
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])

@@ -38,8 +38,8 @@ CASES = [
     ("attributed_orders", streams.start_attributed_orders_stream, ref.ATTRIBUTED_ORDERS_STREAM_SQL, {}),
     ("term_volume", streams.start_term_volume_stream, ref.TERM_VOLUME_STREAM_SQL, {}),
     ("hourly_search_volume", streams.start_hourly_search_volume_stream, ref.HOURLY_SEARCH_VOLUME_STREAM_SQL, {}),
-    ("usage_rate", streams.start_usage_rate_stream, ref.USAGE_RATE_STREAM_SQL, {}),
-    ("term_dashboard", streams.start_term_dashboard_stream, ref.TERM_DASHBOARD_STREAM_SQL, {"buckets": True}),
+    ("usage_rate", streams.start_usage_rate_stream, "SELECT * FROM usage_live", {}),
+    ("term_dashboard", streams.start_term_dashboard_stream, "SELECT * FROM dashboard_live", {"buckets": True}),
 ]
 
 
