@@ -27,7 +27,9 @@ def credited_checkouts(attributions: DataFrame, cfg: SearchConfig = DEFAULT) ->
     Keeps the raw ``store_id`` and ``conversion_event_time`` for later joins.
     """
     event_date = local_day(F.col("conversion_event_time"), cfg.local_zone)
-    credited = attributions.where(is_search_checkout(cfg))
+    # No zone is a day away from UTC; this bound on the stored column reaches the Parquet scan.
+    earliest = F.date_sub(F.lit(cfg.cutover), 1).cast("timestamp_ntz")
+    credited = attributions.where(is_search_checkout(cfg) & (F.col("conversion_event_time") >= earliest))
     return (credited
             .select(
                 event_date.alias("event_date"),

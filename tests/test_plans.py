@@ -38,3 +38,9 @@ def test_usage_plan_has_no_expand(spark, sf001):
     orders = attributed_orders(i.attributions, None, i.vertical_stores)
     df = usage.usage_live(i.visitors, sb.search_base(i.search_events, i.districts), orders)
     assert "Expand" not in _plan(df)
+
+
+def test_checkout_scan_has_a_time_bound(spark, sf001):
+    plan = spark._jvm.PythonSQLUtils.explainString(
+        jobs.attributed_orders_job(spark, sf001)._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(conversion_event_time" in plan
