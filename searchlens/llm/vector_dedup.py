@@ -7,6 +7,10 @@ tells little apart, so a vector enters only those projections in which it lies
 farthest out. Pairs that meet often enough, in two tables of directions, are
 verified: distant vectors rarely do, as tables are drawn independently.
 
+Vectors that lie farthest out in the same places of the first two tables have
+met twice by that alone. They form a bundle, and from there on bundles meet
+instead of their members, so a large cluster of near copies makes few pairs.
+
 The directions are signed sums of a few random base directions. A vector lies
 farthest out on the sums of the base directions on which it lies farthest out
 itself, so these are found without computing the others: the number of
@@ -41,6 +45,8 @@ SIMULATED_PAIRS = 10_000
 MOST_BASES = 256
 BLOCK_ROWS = 2_000
 SEED = 20_240_101
+# An odd number that spreads keys over 64 bits.
+HASH_FACTOR = np.int64(0x1E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -85,15 +91,19 @@ def farthest_sums(values: np.ndarray, summed: int) -> tuple[np.ndarray, np.ndarr
     return np.stack(tails, 1), np.stack(sums, 1)
 
 
-def tail_entries(units: np.ndarray, plan: Projections) -> tuple[np.ndarray, ...]:
-    """Row, table, direction and value of the projections that each unit vector enters."""
-    found = []
+def placed(units: np.ndarray, plan: Projections) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per unit vector: its bundle, and the directions it enters with its projections on them, table after table."""
+    tails, values = [], []
     for table in range(plan.tables):
         bases = np.random.default_rng((SEED, table)).standard_normal((units.shape[1], plan.bases))
         tail, value = farthest_sums(units @ bases, plan.summed)
-        row = np.repeat(np.arange(len(units)), tail.shape[1])
-        found.append((row, np.full(len(row), table, np.int32), tail.ravel(), value.ravel()))
-    return tuple(np.concatenate(part) for part in zip(*found))
+        tails.append(tail)
+        values.append(value)
+    # A number for the places in the first two tables; a chance repeat only adds pairs to verify.
+    bundle = np.full(len(units), units.shape[1], np.int64)
+    for tail in np.hstack(tails[:2]).T:
+        bundle = (bundle ^ bundle >> 29) * HASH_FACTOR + tail
+    return bundle, np.hstack(tails), np.hstack(values)
 
 
 def link_vectors(table: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -120,19 +130,26 @@ def link_vectors(table: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id",
                 for at in range(0, same.num_rows, BLOCK_ROWS):
                     part = same.slice(at, BLOCK_ROWS)
                     vectors = matrix(part.column(1))
-                    row, table_no, tail, value = tail_entries(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), plan)
+                    bundle, tails, values = placed(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), plan)
+                    ends = pa.array(np.arange(len(tails) + 1, dtype=np.int32) * tails.shape[1])
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(row)), pa.array(np.full(len(row), length, np.int32)), pa.array(table_no),
-                         pa.array(tail), pa.array(value.astype(np.float32))], ["node", "length", "table", "tail", "value"])
+                        [part.column(0), pa.array(np.full(len(tails), length, np.int32)), pa.array(bundle),
+                         pa.ListArray.from_arrays(ends, pa.array(tails.ravel())),
+                         pa.ListArray.from_arrays(ends, pa.array(values.astype(np.float32).ravel()))],
+                        ["node", "length", "bundle", "tails", "values"])
 
     id_type = groups.schema["node"].dataType.simpleString()
-    entries = groups.select("node", "embedding").mapInArrow(project, f"node {id_type}, length int, table int, tail long, value float").checkpoint()
-    near = (entries.alias("a").join(entries.alias("b"), ["length", "table", "tail"])
-            .where(F.col("a.node") < F.col("b.node")).where(F.abs(F.col("a.value") - F.col("b.value")) <= plan.window))
-    candidates = (near.groupBy(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
+    places = groups.select("node", "embedding").mapInArrow(
+        project, f"node {id_type}, length int, bundle long, tails array<long>, values array<float>").checkpoint()
+    entries = (places.select("bundle", "length", F.posexplode(F.arrays_zip("tails", "values")).alias("at", "entry"))
+               .groupBy("length", F.floor(F.col("at") / (plan.summed + 1)).cast("int").alias("table"), F.col("entry.tails").alias("tail"), "bundle")
+               .agg(F.min("entry.values").alias("low"), F.max("entry.values").alias("high")).checkpoint())
+    near = (entries.alias("a").join(entries.alias("b"), ["length", "table", "tail"]).where("a.bundle < b.bundle")
+            .where(F.greatest(F.col("a.low") - F.col("b.high"), F.col("b.low") - F.col("a.high")) <= plan.window))
+    candidates = (near.groupBy(F.col("a.bundle").alias("src"), F.col("b.bundle").alias("dst"))
                   .agg(F.min("table").alias("first"), F.max("table").alias("last"))
                   .where("first < last").select("src", "dst").checkpoint())
-    checked = _verified(groups, candidates, cosine)
+    checked = _verified(groups, places.select("node", "bundle"), candidates, cosine)
     links = checked.where("node != linked").select(F.col("node").alias("src"), F.col("linked").alias("dst"))
     reached = connected_components(links.select(F.col("src").alias("node")), links)
     counts = checked.groupBy("node").agg(F.sum("links").alias("links"))
@@ -145,10 +162,12 @@ def link_vectors(table: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id",
         F.coalesce(F.col("vec_id") == F.coalesce("component_id", "vec_id"), F.lit(True)).alias("kept"))
 
 
-def _verified(groups: DataFrame, candidates: DataFrame, cosine: float) -> DataFrame:
+def _verified(groups: DataFrame, bundles: DataFrame, candidates: DataFrame, cosine: float) -> DataFrame:
     """``node, links, linked``: vectors linked with a node, and the smallest node it is connected with, per pair of blocks."""
-    ends = candidates.select(F.col("src").alias("node")).union(candidates.select("dst"))
-    family = connected_components(ends, candidates)
+    shared = bundles.groupBy("bundle").count().where("count > 1").select("bundle")
+    ends = candidates.select(F.col("src").alias("node")).union(candidates.select("dst")).union(shared)
+    related = connected_components(ends, candidates).withColumnRenamed("node", "bundle")
+    family = bundles.join(related, "bundle").select("node", "component").checkpoint()
     # What candidates connect is compared in blocks, and every two blocks of a family meet once.
     blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     members = family.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
