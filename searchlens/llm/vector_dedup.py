@@ -9,7 +9,9 @@ verified: distant vectors rarely do, as tables are drawn independently.
 
 Vectors that lie farthest out in the same places of the first two tables have
 met twice by that alone. They form a bundle, and from there on bundles meet
-instead of their members, so a large cluster of near copies makes few pairs.
+instead of their members, so a large cluster of near copies makes few pairs. Two bundles
+stay a pair unless their centres lie too far apart for any two members to be
+near; only what then hangs together is compared vector by vector.
 
 The directions are signed sums of a few random base directions. A vector lies
 farthest out on the sums of the base directions on which it lies farthest out
@@ -27,11 +29,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
-from math import comb
+from math import acos, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm.vectors import matrix, usable_vectors
@@ -45,6 +47,8 @@ SIMULATED_PAIRS = 10_000
 MOST_BASES = 256
 BLOCK_ROWS = 2_000
 SEED = 20_240_101
+# Angles closer than this are taken as equal before vectors are compared.
+ROUNDING = 1e-6
 # An odd number that spreads keys over 64 bits.
 HASH_FACTOR = np.int64(0x1E3779B97F4A7C15)
 
@@ -162,11 +166,35 @@ def link_vectors(table: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id",
         F.coalesce(F.col("vec_id") == F.coalesce("component_id", "vec_id"), F.lit(True)).alias("kept"))
 
 
+def _angle(one: str, other: str) -> Column:
+    def product(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), product(one, other) / F.sqrt(product(one, one)) / F.sqrt(product(other, other)))))
+
+
+def _within_reach(groups: DataFrame, bundles: DataFrame, shared: DataFrame, candidates: DataFrame, cosine: float) -> DataFrame:
+    """The candidates that may hold a pair of at least ``cosine``.
+
+    Angles obey the triangle inequality: members of two bundles are no nearer
+    than the centres, less the radius of each bundle. So no such pair is lost.
+    """
+    vectors = groups.select("node", "embedding").join(bundles, "node")
+    centres = bundles.groupBy("bundle").agg(F.min("node").alias("node")).join(groups.select("node", "embedding"), "node").select(
+        "bundle", F.col("embedding").alias("centre"))
+    radii = (vectors.join(shared, "bundle").join(centres, "bundle").groupBy("bundle")
+             .agg(F.max(_angle("embedding", "centre")).alias("radius")))
+    balls = centres.join(radii, "bundle", "left").select("bundle", "centre", F.coalesce("radius", F.lit(0.0)).alias("radius")).checkpoint()
+    one, other = (balls.toDF(end, f"{end}_centre", f"{end}_radius") for end in ("src", "dst"))
+    apart = _angle("src_centre", "dst_centre") - F.col("src_radius") - F.col("dst_radius")
+    return candidates.join(one, "src").join(other, "dst").where(apart <= acos(cosine) + ROUNDING).select("src", "dst").checkpoint()
+
+
 def _verified(groups: DataFrame, bundles: DataFrame, candidates: DataFrame, cosine: float) -> DataFrame:
     """``node, links, linked``: vectors linked with a node, and the smallest node it is connected with, per pair of blocks."""
     shared = bundles.groupBy("bundle").count().where("count > 1").select("bundle")
-    ends = candidates.select(F.col("src").alias("node")).union(candidates.select("dst")).union(shared)
-    related = connected_components(ends, candidates).withColumnRenamed("node", "bundle")
+    close = _within_reach(groups, bundles, shared, candidates, cosine)
+    ends = close.select(F.col("src").alias("node")).union(close.select("dst")).union(shared)
+    related = connected_components(ends, close).withColumnRenamed("node", "bundle")
     family = bundles.join(related, "bundle").select("node", "component").checkpoint()
     # What candidates connect is compared in blocks, and every two blocks of a family meet once.
     blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
