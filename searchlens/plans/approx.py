@@ -7,12 +7,13 @@ log, which plain distinct counts cannot do.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.config import DEFAULT, SearchConfig
 from searchlens.functions.columns import event_day, week_start
-from searchlens.operators.sketches import frequent_values
 
 LG_K = 12  # HLL sketch size 2^12: relative standard error about 1.6%.
 
@@ -56,8 +57,12 @@ def result_count_quantiles_approx(base: DataFrame, accuracy: int = 10000) -> Dat
         "search_type", "n", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def heavy_hitter_terms_approx(base: DataFrame, report_share: float = 0.01, k: int = 1000) -> DataFrame:
-    """Terms above ``report_share`` of the rows, with counts overestimated by at most N / k."""
-    est = frequent_values(base, "search_term", k)
-    return est.where(F.col("estimate") > F.col("n") * F.lit(report_share)).select(
-        F.col("value").alias("search_term"), F.col("estimate").cast("long").alias("estimated_rows"))
+def heavy_hitter_terms_approx(base: DataFrame, report_share: float = 0.01, error_share: float = 0.001) -> DataFrame:
+    """Terms above ``report_share`` of the rows, with counts overestimated by at most ``error_share`` of the rows."""
+    # The sketch errs by at most 3.5 / tracked of the rows. No more terms than ``most`` can be estimated above the share.
+    most = ceil(1 / max(report_share - error_share, error_share))
+    tracked = max(ceil(3.5 / error_share), most)
+    terms = base.where(F.col("search_term").isNotNull())
+    found = terms.agg(F.expr(f"approx_top_k(search_term, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return found.select("n", F.inline("top").alias("search_term", "estimated_rows")).where(
+        F.col("estimated_rows") > F.col("n") * F.lit(report_share)).select("search_term", "estimated_rows")

@@ -10,7 +10,7 @@ from searchlens.functions.columns import cents_to_amount, json_text, local_day
 from searchlens.operators.counting import combine_on_keys, distinct_count, summed
 from searchlens.operators.items import ItemMeasures
 from searchlens.operators.joins import left_join_spread
-from searchlens.operators.sequences import LAST, previous_in_group
+from searchlens.operators.session_order import latest_value
 from searchlens.plans.attribution import credited_checkouts, is_search_checkout
 
 
@@ -119,8 +119,8 @@ def search_to_order_latency(attributions: DataFrame, base: DataFrame, cfg: Searc
     An as-of match without pairing every search with every checkout: the
     session's distinct search times and its checkouts form one time-ordered
     stream, and each checkout takes the last search time at or before it (a
-    search at the checkout's own time sorts first). The stream is ordered by
-    a range-partitioned scan, so a very long session does not become one task.
+    search at the checkout's own time sorts first). The stream is ordered one
+    hour at a time, so a very long session does not become one task.
     """
     # Identical attribution rows count once. They are told apart by a digest of the whole row,
     # so the wide JSON payload is hashed where it is read instead of being shuffled.
@@ -139,8 +139,7 @@ def search_to_order_latency(attributions: DataFrame, base: DataFrame, cfg: Searc
                 .select("session_id", "device_id", F.col("search_event_start_timestamp").alias("t")).distinct()
                 .select("session_id", "device_id", "t", F.lit(0).alias("kind"),
                         F.lit(None).cast("string").alias("product_feature"), F.col("t").alias("search_t")))
-    stream = previous_in_group(keyed.unionByName(searches), ["session_id", "device_id"], ["t", "kind"],
-                               "search_t", "last_search", LAST)
+    stream = latest_value(keyed.unionByName(searches), ["session_id", "device_id"], "t", "kind", "search_t", "last_search")
     latency = (F.col("t") - F.col("last_search")).cast("interval second").cast("decimal(18,6)").cast("double")
     matched = stream.where(F.col("kind") == 1).select("product_feature", "last_search", latency.alias("lat"))
     per_feature = matched.groupBy("product_feature").agg(

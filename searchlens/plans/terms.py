@@ -15,7 +15,7 @@ from searchlens.operators.components import connected_components
 from searchlens.operators.counting import combine_on_keys, distinct_count, distinct_id_counts, summed
 from searchlens.operators.items import ItemMeasures
 from searchlens.operators.ranking import top_n, top_n_per_group
-from searchlens.operators.sequences import previous_in_group
+from searchlens.operators.session_order import previous_value
 
 
 def _day(df: DataFrame) -> DataFrame:
@@ -83,14 +83,14 @@ def reformulation_pairs(base: DataFrame) -> DataFrame:
 
     Rows that repeat a (session, time, term) sit next to each other in the
     session's order and never form a transition, so they are collapsed first;
-    the previous term then comes from a range-partitioned scan that splits a
-    very long session over many tasks.
+    the previous term then comes from windows over one hour of a session each,
+    so a very long session spreads over many tasks.
     """
     rows = (base.where(F.col("session_id").isNotNull() & F.col("device_id").isNotNull()
                        & F.col("search_term").isNotNull())
             .select("session_id", "device_id", "search_event_start_timestamp", "search_term").distinct())
-    steps = previous_in_group(rows, ["session_id", "device_id"], ["search_event_start_timestamp", "search_term"],
-                              "search_term", "from_term")
+    steps = previous_value(rows, ["session_id", "device_id"], "search_event_start_timestamp", "search_term",
+                           "search_term", "from_term")
     moves = steps.where(F.col("from_term").isNotNull() & (F.col("from_term") != F.col("search_term")))
     return moves.groupBy("from_term", F.col("search_term").alias("to_term")).agg(
         F.count("*").alias("transitions"),

@@ -95,8 +95,11 @@ def test_heavy_hitters_bounds(spark, sf001):
     counts = {r.search_term: r.n for r in base.where(F.col("search_term").isNotNull())
               .groupBy("search_term").agg(F.count("*").alias("n")).collect()}
     n = sum(counts.values())
-    # A small sketch per task makes the error bound bite on this data.
-    rows = approx.heavy_hitter_terms_approx(base, k=20).collect()
+    for error_share in (0.001, 0.005):
+        check_heavy_hitters(approx.heavy_hitter_terms_approx(base, error_share=error_share).collect(), counts, n, error_share)
+
+
+def check_heavy_hitters(rows, counts, n, error_share):
     reported = {r.search_term: r.estimated_rows for r in rows}
     assert len(reported) == len(rows)
     for term, c in counts.items():
@@ -104,7 +107,7 @@ def test_heavy_hitters_bounds(spark, sf001):
             assert term in reported
     for term, est in reported.items():
         assert counts[term] > n / 500
-        assert counts[term] <= est <= counts[term] + n / 20
+        assert counts[term] <= est <= counts[term] + n * error_share
 
 
 def test_quantiles_within_rank_error(spark, sf001):

@@ -108,19 +108,19 @@ def test_spread_null_key_join_equals_plain_left_join(spark):
         assert got == want
 
 
-def test_previous_in_group_matches_window(spark):
+def test_hourly_windows_match_one_window_per_session(spark):
     import datetime as dt
 
     from pyspark.sql import Window
 
-    from searchlens.operators.sequences import LAST, previous_in_group
+    from searchlens.operators.session_order import latest_value, previous_value
 
     rnd = random.Random(21)
     # Made-up rows: one hot session holding most rows, several small ones, NULL values in between.
     rows = []
     for i in range(600):
         s = "hot" if i % 3 else rnd.choice(["s1", "s2", "s3", "s4"])
-        ts = dt.datetime(2024, 1, 1) + dt.timedelta(seconds=i * 7 + rnd.randint(0, 3))
+        ts = dt.datetime(2024, 1, 1) + dt.timedelta(seconds=i * 70 + rnd.randint(0, 3))
         rows.append((s, "d", ts, i, rnd.choice(["a", "b", None])))
     df = spark.createDataFrame(rows, "s string, d string, ts timestamp_ntz, seq int, v string")
     order = ["ts", "seq"]
@@ -128,8 +128,8 @@ def test_previous_in_group_matches_window(spark):
     want_lag = {r.seq: r.p for r in df.select("seq", F.lag("v").over(w).alias("p")).collect()}
     want_last = {r.seq: r.p for r in df.select(
         "seq", F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("p")).collect()}
-    got_lag = {r.seq: r.p for r in previous_in_group(df, ["s", "d"], order, "v", "p", partitions=9).collect()}
-    got_last = {r.seq: r.p for r in previous_in_group(df, ["s", "d"], order, "v", "p", LAST, partitions=9).collect()}
+    got_lag = {r.seq: r.p for r in previous_value(df, ["s", "d"], *order, "v", "p").collect()}
+    got_last = {r.seq: r.p for r in latest_value(df, ["s", "d"], *order, "v", "p").collect()}
     assert got_lag == want_lag
     assert got_last == want_last
 
