@@ -2,13 +2,12 @@
 
 Appending streams (the cleaned search log, enriched checkouts) write to a
 Parquet file sink, whose commit log together with the checkpoint makes every
-row land exactly once across restarts. Aggregating streams keep their exact
-distinct state in Spark's state store keyed by (group, item), so a hot group
-is spread over many state partitions; each trigger emits the full state
-(complete mode) and ``foreachBatch`` folds it into the result table, which it
-replaces whole, so replaying a trigger after a restart rewrites the same
-table. No watermark is set: late rows always count and no window is closed
-early, so state grows with the distinct items seen.
+row land exactly once across restarts. The streams of daily tables keep what
+arrived as files by day, and each trigger rebuilds and replaces only the days
+it has rows for. Replaying a trigger after a restart rewrites its own files,
+so nothing counts twice. The term volume, whose groups span all days, keeps
+its distinct ids in Spark's state store and replaces its table whole.
+Late rows always count, and no window is closed early.
 
 Every ``start_*`` function returns the running query; ``run_to_end`` drives
 it over everything available and waits.
@@ -16,13 +15,16 @@ it over everything available and waits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchlens.config import DEFAULT, SearchConfig
+from searchlens.functions.columns import event_day
 from searchlens.plans import attribution, dashboard, search_base as sb, usage
-from searchlens.sources.tables import scan_table
+from searchlens.sources.tables import replace_partitions, scan_table
 from searchlens.streaming.sources import stream_table
 
 
@@ -46,6 +48,35 @@ def _write_folded(state: DataFrame, fold, output_path: str, checkpoint_path: str
     return writer.start()
 
 
+def _write_days(rows: DataFrame, day: Column, build: Callable[[DataFrame], DataFrame], built_day: Column,
+                output_path: str, checkpoint_path: str, available_now: bool, rebuild_all_first: bool = False) -> StreamingQuery:
+    """Keep the rows of a stream by ``day`` and replace, per trigger, what ``build`` makes of the days that changed.
+
+    ``built_day`` is the day of a built row. With ``rebuild_all_first`` the first trigger rebuilds every day,
+    for builds whose lookup tables may have changed since the last run.
+    """
+    received = f"{checkpoint_path}/received"
+    all_days = rebuild_all_first
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        nonlocal all_days
+        arrived = batch.withColumns({"_batch": F.lit(epoch), "_day": day})
+        replace_partitions(arrived, received, ("_batch", "_day"))
+        kept = batch.sparkSession.read.schema(arrived.schema).parquet(received)
+        if not all_days:
+            # One value per day, from the folder names.
+            changed = [r["_day"] for r in kept.where(F.col("_batch") == epoch).select("_day").distinct().collect()]
+            kept = kept.where(F.col("_day").isin(changed))
+        built = build(kept.drop("_batch", "_day"))
+        replace_partitions(built.withColumn("_day", built_day), output_path, ("_day",))
+        all_days = False
+
+    writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_path)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -94,30 +125,28 @@ def start_hourly_search_volume_stream(spark: SparkSession, input_root: str, outp
     # Whole hours of the zoneless clock; date_trunc would go through the session's time zone.
     start = F.col("search_event_start_timestamp")
     hour = start - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(start), F.extract(F.lit("SECOND"), start))
-    state = _base_stream(spark, input_root, cfg, max_files).groupBy(
-        hour.alias("window_start"), "platform", "search_id").agg(F.count("*").alias("_rows"))
+    rows = _base_stream(spark, input_root, cfg, max_files).select(hour.alias("window_start"), "platform", "search_id")
 
-    def fold(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("window_start", "platform").agg(
+    def build(kept: DataFrame) -> DataFrame:
+        per_id = kept.groupBy("window_start", "platform", "search_id").agg(F.count("*").alias("_rows"))
+        return per_id.groupBy("window_start", "platform").agg(
             F.sum("_rows").cast("long").alias("searches"), F.count("search_id").alias("search_sessions"))
 
-    return _write_folded(state, fold, output_path, checkpoint_path, available_now)
+    day = F.to_date("window_start")
+    return _write_days(rows, day, build, day, output_path, checkpoint_path, available_now)
 
 
 def start_term_dashboard_stream(spark: SparkSession, input_root: str, output_path: str, checkpoint_path: str,
                                 buckets: DataFrame, cfg: SearchConfig = DEFAULT, available_now: bool = True,
                                 max_files: int | None = None) -> StreamingQuery:
-    """Live dashboard rows; the bucket table and intents are fixed lookups."""
-    rows = dashboard.dashboard_rows(_base_stream(spark, input_root, cfg, max_files), buckets,
-                                    scan_table(spark, input_root, "term_intents"), cfg)
-    items = dashboard.dashboard_items(rows)
-    state = dashboard.MEASURES.dedupe(items, dashboard.KEYS)
+    """Live dashboard rows; the bucket table and intents are fixed lookups of one run."""
+    intents = scan_table(spark, input_root, "term_intents")
 
-    def fold(batch: DataFrame) -> DataFrame:
-        return dashboard.MEASURES.finish(batch, dashboard.KEYS).select(
-            *dashboard.KEYS, *dashboard.DASHBOARD_MEASURES)
+    def build(kept: DataFrame) -> DataFrame:
+        return dashboard.dashboard_live(kept, buckets, intents, cfg)
 
-    return _write_folded(state, fold, output_path, checkpoint_path, available_now)
+    return _write_days(_base_stream(spark, input_root, cfg, max_files), event_day(F.col("search_event_start_timestamp")), build,
+                       F.col("dte"), output_path, checkpoint_path, available_now, rebuild_all_first=True)
 
 
 def start_usage_rate_stream(spark: SparkSession, input_root: str, output_path: str, checkpoint_path: str,
@@ -126,8 +155,7 @@ def start_usage_rate_stream(spark: SparkSession, input_root: str, output_path: s
     """Live usage rows from three streams: visitors, searches and credited checkouts.
 
     The streams are stacked, not joined, so a search or checkout counts
-    whichever side arrives first; the state holds each distinct visitor day
-    and activity row, and every trigger joins them afresh.
+    whichever side arrives first; a trigger joins the days it has rows for.
     """
     vd = usage.visitor_days(stream_table(spark, input_root, "visitors", max_files), cfg, distinct=False).withColumn(
         "_visit", F.lit(True))
@@ -135,11 +163,10 @@ def start_usage_rate_stream(spark: SparkSession, input_root: str, output_path: s
                                            scan_table(spark, input_root, "vertical_stores"), cfg)
     activity = usage.activity_rows(_base_stream(spark, input_root, cfg, max_files), orders)
     stacked = vd.unionByName(activity, allowMissingColumns=True)
-    state = stacked.groupBy(*stacked.columns).agg(F.count("*").alias("_rows"))
 
-    def fold(batch: DataFrame) -> DataFrame:
-        visits = batch.where(F.col("_visit")).select(*usage.KEYS, "device_id")
-        acts = batch.where(F.col("_visit").isNull()).drop("_visit", "_rows", *usage.KEYS[1:])
-        return usage.usage_from_activity(visits, acts, cfg)
+    def build(kept: DataFrame) -> DataFrame:
+        visits = kept.where(F.col("_visit")).select(*usage.KEYS, "device_id").distinct()
+        activity = kept.where(F.col("_visit").isNull()).drop("_visit", *usage.KEYS[1:])
+        return usage.usage_from_activity(visits, activity, cfg)
 
-    return _write_folded(state, fold, output_path, checkpoint_path, available_now)
+    return _write_days(stacked, F.col("dte"), build, F.col("dte"), output_path, checkpoint_path, available_now)

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import diff_rows
 from searchlens import jobs
@@ -51,10 +52,12 @@ def test_stream_restarted_midway_equals_batch(spark, data_root, name, start, sql
     ck = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ck"
     kw = {}
     if extra.get("buckets"):
-        # The bucket table is built from the complete log before the stream starts.
-        kw["buckets"] = jobs.volume_buckets_job(spark, source)
+        # Buckets of the log so far; they change when it grows.
+        kw["buckets"] = jobs.volume_buckets_job(spark, root)
     streams.run_to_end(start(spark, root, output_path=out, checkpoint_path=ck, **kw))
     add_second_half()
+    if extra.get("buckets"):
+        kw["buckets"] = jobs.volume_buckets_job(spark, root)
     streams.run_to_end(start(spark, root, output_path=out, checkpoint_path=ck, **kw))
     # A third run with nothing new must change nothing.
     streams.run_to_end(start(spark, root, output_path=out, checkpoint_path=ck, **kw))
@@ -73,3 +76,21 @@ def test_stream_job_rerun_resumes_to_same_table(spark, data_root):
     first = sorted(map(tuple, jobs.term_volume_stream_job(spark, source).collect()), key=repr)
     again = sorted(map(tuple, jobs.term_volume_stream_job(spark, source).collect()), key=repr)
     assert first and first == again
+
+
+def test_trigger_replaces_only_the_days_it_has_rows_for(spark):
+    day = F.to_date("window_start")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def run(text):
+        spark.sql(f"SELECT timestamp_ntz'{text}' AS window_start").write.mode("append").parquet(f"{root}/in")
+        rows = spark.readStream.schema("window_start timestamp_ntz").parquet(f"{root}/in")
+        count = lambda kept: kept.groupBy("window_start").count()
+        streams.run_to_end(streams._write_days(rows, day, count, day, f"{root}/out", f"{root}/ck", True))
+        return {d: sorted(os.listdir(f"{root}/out/{d}")) for d in os.listdir(f"{root}/out") if d.startswith("_day=")}
+
+    first = run("2024-01-01 05:00:00")
+    second = run("2024-01-02 05:00:00")
+    third = run("2024-01-02 05:00:00")
+    assert first["_day=2024-01-01"] == third["_day=2024-01-01"] and second["_day=2024-01-02"] != third["_day=2024-01-02"]
+    assert sorted(r["count"] for r in spark.read.parquet(f"{root}/out").collect()) == [1, 2]
