@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm.vectors import matrix, usable_vectors
-from searchlens.operators.components import connected_components
+from searchlens.operators.components import connected_components, first_reached
 from searchlens.session import checkpoint_root
 
 # Vectors that a projection holds on average.
@@ -155,7 +155,7 @@ def link_vectors(table: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id",
                   .where("first < last").select("src", "dst").checkpoint())
     checked = _verified(groups, places.select("node", "bundle"), candidates, cosine)
     links = checked.where("node != linked").select(F.col("node").alias("src"), F.col("linked").alias("dst"))
-    reached = connected_components(links.select(F.col("src").alias("node")), links)
+    reached = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")), links)
     counts = checked.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = (groups.join(counts, "node", "left").join(reached, "node", "left")
              .select("embedding", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id")))
@@ -190,7 +190,7 @@ def _within_reach(groups: DataFrame, bundles: DataFrame, shared: DataFrame, cand
 
 
 def _verified(groups: DataFrame, bundles: DataFrame, candidates: DataFrame, cosine: float) -> DataFrame:
-    """``node, links, linked``: vectors linked with a node, and the smallest node it is connected with, per pair of blocks."""
+    """``node, links, linked``: vectors linked with a node, and one node for all that links connect, per pair of blocks."""
     shared = bundles.groupBy("bundle").count().where("count > 1").select("bundle")
     close = _within_reach(groups, bundles, shared, candidates, cosine)
     ends = close.select(F.col("src").alias("node")).union(close.select("dst")).union(shared)
@@ -210,8 +210,7 @@ def _verified(groups: DataFrame, bundles: DataFrame, candidates: DataFrame, cosi
         np.fill_diagonal(near, False)
         if part["one"][0] != part["two"][0]:
             near &= block[:, None] != block[None, :]  # pairs inside a block are counted where it meets itself
-        smallest = np.where(near, node[None, :], node[:, None]).min(1)
-        return pa.table({"node": node, "links": near @ copies, "linked": np.minimum(smallest, node)})
+        return pa.table({"node": node, "links": near @ copies, "linked": node[first_reached(near)]})
 
     id_type = groups.schema["node"].dataType.simpleString()
     return (meeting.join(groups, "node").groupBy("component", "one", "two")

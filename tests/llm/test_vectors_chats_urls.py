@@ -1,6 +1,7 @@
 """Embedding, chat and URL operators, against brute force and exact round trips. All rows are made up for the tests."""
 
 import numpy as np
+import pytest
 
 from searchlens.llm import chat_format, url_filter, vector_dedup, vector_search
 
@@ -26,6 +27,23 @@ def test_links_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(900, 905))
 
 
+@pytest.mark.parametrize("block_rows", [2_000, 2])
+def test_chains_of_links_are_one_component(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", block_rows)
+    random = np.random.default_rng(4)
+    angles, values = np.radians([0, 40, 20, 80, 60]), []  # only steps of 20 degrees are links
+    for _ in range(12):
+        one, other = np.linalg.qr(random.standard_normal((16, 2)))[0].T
+        values += [np.cos(a) * one + np.sin(a) * other for a in random.permutation(angles)]
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(values)], SCHEMA)
+    near = np.array(values) @ np.array(values).T >= 0.9
+    label = np.arange(len(values))
+    for _ in values:
+        label = np.where(near, label[None, :], len(values)).min(1)
+    got = sorted((r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in vector_dedup.link_vectors(table).collect())
+    assert got == [(i, near[i].sum() - 1, c, i == c) for i, c in enumerate(label)]
+
+
 def test_neighbours_reach_recall(spark):
     values, table = vectors(spark)
     rows = vector_search.nearest_vectors(table, "vec_id % 20 = 0", k=10).collect()
