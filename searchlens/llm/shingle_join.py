@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchlens.llm.shingles import Shingler, mix
-from searchlens.operators.components import connected_components
+from searchlens.operators.components import connected_components, first_reached
 from searchlens.session import checkpoint_root
 
 # A shingle is frequent when about this many documents hold it, or one in FREQUENT_SHARE if that is
@@ -143,16 +143,7 @@ def linked_groups(sets: list[np.ndarray], rule: Similarity) -> np.ndarray:
     """For each set the number of the first set that links lead to."""
     size = np.array([len(s) for s in sets])
     common = intersections(sets)
-    links = 100 * common >= rule.percent * (size[:, None] + size[None, :] - common)
-    group = np.full(len(sets), -1)
-    for i in range(len(sets)):
-        if group[i] < 0:
-            reached = new = np.arange(len(sets)) == i
-            while new.any():
-                new = links[new].any(0) & ~reached
-                reached = reached | new
-            group[reached] = i
-    return group
+    return first_reached(100 * common >= rule.percent * (size[:, None] + size[None, :] - common))
 
 
 def link_documents(docs: DataFrame, rule: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -200,7 +191,7 @@ def link_documents(docs: DataFrame, rule: Similarity = Similarity(), doc_id: str
     candidates = pairs.unionByName(shared.where("combined and node != first").select(
         F.col("node").alias("src"), F.col("first").alias("dst")).distinct()).checkpoint()
     links = _verified(texts, sets.select("node", "doc_id", "size"), candidates, rule)
-    reached = connected_components(links.select(F.col("src").alias("node")), links)
+    reached = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")), links)
     labelled = documents.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return labelled.join(smallest, "component", "left").select(

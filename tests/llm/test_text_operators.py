@@ -45,6 +45,19 @@ def test_linked_documents_equal_brute_force(spark, rule):
     assert got == brute_components(texts, rule.words, rule.percent)
 
 
+def test_chains_across_blocks_are_one_component(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", shingle_join.LEAST_SIZE)  # every document is a block
+    texts = []
+    for chain in range(12):
+        words = [f"c{chain}w{i}" for i in range(100)]
+        # The first two are similar to the third only.
+        texts += [" ".join(words[:90]), " ".join(words[20:]), " ".join(words[10:95])]
+    rule = shingle_join.Similarity(4, 75)
+    expected = brute_components(texts, rule.words, rule.percent)
+    assert [c for _, _, c in expected] == [i // 3 * 3 for i in range(len(texts))]
+    assert sorted(tuple(r) for r in shingle_join.link_documents(frame(spark, texts), rule).collect()) == expected
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     text = " ".join(f"w{i}" for i in range(50))
     kept = shingle_join.keep_one_of_each(frame(spark, [None, text, text + " end", "other words here", None]))
