@@ -1,14 +1,19 @@
 """Encoding texts with the pieces of a SentencePiece model, and decoding them again.
 
 Texts are cut before each run of spaces, and each different word is encoded
-once. Words of one length advance together: at every position the hashes of
-all substrings ending there are looked up among the sorted piece keys, and the
+once, in the way its model defines.
+
+Unigram models want the segmentation with the highest sum of piece scores.
+Words of one length advance together: at every position the hashes of all
+substrings ending there are looked up among the sorted piece keys, and the
 best-scoring way to reach the position is kept with a pointer back.
 
-The result is the segmentation with the highest sum of piece scores, as
-unigram models define it. A model trained by merging has merge ranks for
-scores; its texts get a valid, reversible segmentation, which can differ from
-replaying the merges. Texts are not normalised, so decoding restores them exactly.
+Models trained by merging have merge ranks for scores. Their words start as
+single characters, and the neighbours that form the best-ranked piece are
+joined until none form a piece. A queue of neighbours keeps the work for long
+words without spaces near linear.
+
+Texts are not normalised, so decoding restores them exactly.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +34,7 @@ SPACE = "▁"
 WORD = re.compile(r" +[^ ]*")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
+MERGING = 2
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 300_000
 CHARS_AT_ONCE = 200_000
@@ -35,7 +42,11 @@ CHARS_AT_ONCE = 200_000
 
 @dataclass(frozen=True)
 class Pieces:
-    """A vocabulary: text (as bytes) of every id, and the searchable ones by the hash of their characters."""
+    """A vocabulary: text (as bytes) of every id, and the searchable ones by the hash of their characters.
+
+    Models trained by merging also have ``merges``, the rank (lowest first) and id of every searchable piece, and
+    ``fixed``, the pieces that are never divided or joined.
+    """
 
     as_bytes: tuple[bytes, ...]
     keys: np.ndarray
@@ -44,6 +55,8 @@ class Pieces:
     longest: int
     byte_ids: tuple[int, ...]
     unknown: int
+    merges: dict[str, tuple[float, int]]
+    fixed: tuple[str, ...]
 
 
 def _codes(words: Sequence[str]) -> np.ndarray:
@@ -59,7 +72,7 @@ def load_pieces(path: str) -> Pieces:
     model = sentencepiece_model_pb2.ModelProto()
     with open(path, "rb") as file:
         model.ParseFromString(file.read())
-    as_bytes, found, byte_ids = [], {}, {}
+    as_bytes, found, byte_ids, merges, fixed = [], {}, {}, {}, []
     for number, piece in enumerate(model.pieces):
         if piece.type == BYTE:
             as_bytes.append(bytes([int(piece.piece[1:-1], 16)]))
@@ -71,12 +84,17 @@ def load_pieces(path: str) -> Pieces:
                 for code in piece.piece:
                     key = key * BASE + np.uint64(ord(code) + 1)
             found[int(key)] = (number, piece.score, len(piece.piece))
+            if model.trainer_spec.model_type == MERGING:
+                merges[piece.piece.replace(SPACE, " ")] = (-piece.score, number)
+                if piece.type == USER_DEFINED:
+                    fixed.append(piece.piece.replace(SPACE, " "))
         else:
             as_bytes.append(b"")
     keys = np.array(sorted(found), np.uint64)
     ids, scores, sizes = zip(*(found[int(k)] for k in keys))
     return Pieces(tuple(as_bytes), keys, np.array(ids), np.array(scores, float), max(sizes),
-                  tuple(byte_ids[b] for b in range(256)) if len(byte_ids) == 256 else (), model.trainer_spec.unk_id)
+                  tuple(byte_ids[b] for b in range(256)) if len(byte_ids) == 256 else (), model.trainer_spec.unk_id,
+                  merges, tuple(sorted(fixed, key=len, reverse=True)))
 
 
 def encode_words(words: Sequence[str], pieces: Pieces) -> list[list[int]]:
@@ -119,6 +137,41 @@ def encode_words(words: Sequence[str], pieces: Pieces) -> list[list[int]]:
     return out
 
 
+def merge_word(word: str, pieces: Pieces) -> list[int]:
+    """Piece ids of a word after all merges, the best-ranked first and the leftmost of equals."""
+    merges, fixed = pieces.merges, pieces.fixed
+    parts = re.findall("|".join([*map(re.escape, fixed), "."]), word, re.DOTALL) if fixed else list(word)
+    # The part after each one; parts that were joined to the one before them are empty and have none.
+    after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+    queue = [(merges[pair][0], left, left + 1, len(pair)) for left, pair in enumerate(map(str.__add__, parts, parts[1:]))
+             if pair in merges and not (fixed and (parts[left] in fixed or parts[left + 1] in fixed))]
+    heapify(queue)
+    while queue:
+        _, left, right, size = heappop(queue)
+        if after[left] != right or len(parts[left]) + len(parts[right]) != size:
+            continue
+        parts[left] += parts[right]
+        parts[right] = ""
+        end = after[left] = after[right]
+        after[right] = -1
+        if end < len(parts):
+            before[end] = left
+        for one, other in ((before[left], left), (left, end)):
+            if one >= 0 and other < len(parts):
+                found = merges.get(parts[one] + parts[other])
+                if found and not (fixed and (parts[one] in fixed or parts[other] in fixed)):
+                    heappush(queue, (found[0], one, other, len(parts[one]) + len(parts[other])))
+    ids = []
+    for part in filter(None, parts):
+        if part in merges:
+            ids.append(merges[part][1])
+        elif pieces.byte_ids:
+            ids.extend(pieces.byte_ids[b] for b in part.encode("utf-8", "surrogatepass"))
+        else:
+            ids.append(pieces.unknown)
+    return ids
+
+
 class PieceEncoder:
     """Encodes texts and remembers the words it has seen."""
 
@@ -131,7 +184,11 @@ class PieceEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         by_length: dict[int, list[str]] = {}
-        for word in {w for words in split if words for w in words} - self.known.keys():
+        new = {w for words in split if words for w in words} - self.known.keys()
+        if self.pieces.merges:
+            self.known.update((w, array("i", merge_word(w, self.pieces))) for w in new)
+            new = set()
+        for word in new:
             by_length.setdefault(len(word), []).append(word)
         for length, words in by_length.items():
             step = max(1, CHARS_AT_ONCE // length)

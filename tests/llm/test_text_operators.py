@@ -136,6 +136,30 @@ def test_pieces_equal_the_library_for_a_unigram_model(tmp_path):
     assert [list(ids) for ids in own] == library.encode(texts)
 
 
+def test_pieces_equal_the_library_for_merging_models(tmp_path):
+    import os
+
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as pb
+
+    model = pb.ModelProto()
+    model.trainer_spec.model_type = 2
+    model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", False
+    model.pieces.add(piece="<unk>", score=0, type=2)
+    model.pieces.add(piece="cab", score=0, type=4)
+    for rank, piece in enumerate(["ab", "▁a", "ba", "▁▁", "abc", "bab", "aba", "▁ab", "bb", "abab", "▁", "a", "b", "c"]):
+        model.pieces.add(piece=piece, score=-rank, type=1)
+    small = tmp_path / "small.model"
+    small.write_bytes(model.SerializeToString())
+    random = np.random.default_rng(2)
+    texts = ["".join(random.choice(list("abc "), n)) for n in range(1, 200)]
+    words = ["Elle", "Elle parle  lentement, naturellement.", "unbelievable\nmisunderstandings 漢字🙂", "x" * 5_000]
+    for path, some in [(str(small), texts), (os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), words + texts)]:
+        library = sentencepiece.SentencePieceProcessor(model_file=path)
+        own = piece_tokenizer.PieceEncoder(piece_tokenizer.load_pieces(path)).encode(some)
+        assert [list(ids) for ids in own] == library.encode(some)
+
+
 def test_pieces_restore_odd_texts(spark):
     import os
 
