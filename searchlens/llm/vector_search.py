@@ -5,12 +5,14 @@ down it to a leaf. A query walks the tree best bin first: a priority queue
 holds the branches seen so far by their centre's inner product with the query,
 so leaves come out in order of promise. How many of them a query visits is
 widened until a sample of queries, compared with an exact search over all
-rows, reaches the wanted recall.
+rows, reaches the wanted recall. A query whose leaves hold too few vectors for
+a full answer goes on to the next ones.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -178,14 +180,22 @@ def nearest_vectors(table: DataFrame, is_query: str, k: int = 20, vec_id: str =
     placed = vectors.mapInArrow(place, "vec_id bigint, embedding array<double>, leaf bigint, branch bigint").checkpoint()
     queries = placed.where(is_query)
     visits = leaves_to_visit(tree, placed, _sampled(queries.select("vec_id", "embedding"), CALIBRATION_QUERIES), k)
-    parts = {r["branch"]: -(-r["count"] // PART_ROWS) for r in placed.groupBy("branch").count().collect()}
+    in_leaf = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
+    in_branch: Counter[int] = Counter()
+    for leaf, rows in in_leaf.items():
+        in_branch[int(branch[leaf])] += rows
+    parts = {b: -(-rows // PART_ROWS) for b, rows in in_branch.items()}
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, to_branch, to_part, leaves = [], [], [], []
             for i, query in enumerate(matrix(batch.column(1))):
                 by_branch: dict[int, list[int]] = {}
-                for _, leaf in zip(range(visits), tree.leaves_by_promise(query)):
+                candidates = -1  # the query itself is none
+                for visited, leaf in enumerate(tree.leaves_by_promise(query)):
+                    if visited >= visits and candidates >= k:
+                        break
+                    candidates += in_leaf.get(leaf, 0)
                     by_branch.setdefault(int(branch[leaf]), []).append(leaf)
                 for b, inside in by_branch.items():
                     for part in range(parts.get(b, 0)):

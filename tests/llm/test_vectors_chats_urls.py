@@ -56,6 +56,18 @@ def test_neighbours_reach_recall(spark):
     assert vector_search.nearest_vectors(table.limit(0), "true").count() == 0
 
 
+def test_small_leaves_still_give_all_neighbours(spark, monkeypatch):
+    centres = np.eye(16)[:3]
+    tree = vector_search.CentreTree(np.vstack([centres.mean(0), centres]), ((1, 2, 3), (), (), ()))
+    monkeypatch.setattr(vector_search, "fit_tree", lambda sample, rows: tree)
+    noise = 0.02 * np.random.default_rng(6).standard_normal((205, 16))
+    values = np.repeat(centres, [100, 100, 5], axis=0) + noise  # the last leaf holds fewer than are asked for
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(values)], SCHEMA)
+    rows = vector_search.nearest_vectors(table, "vec_id < 60 or vec_id = 200", k=10).collect()
+    found = [sum(r["query_id"] == query for r in rows) for query in (*range(60), 200)]
+    assert found == [10] * 61
+
+
 def test_events_fold_and_read_back(spark):
     tricky = "</turn>\n<turn user> <\\turn \\"
     log = [(1, 0, 0, "message", "user", "draft"), (1, 1, 0, "edit", None, tricky), (1, 2, 1, "delta", "assistant", "wrong"),
