@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from searchlens.llm.groups import first_reached
 from searchlens.llm.shingles import Shingler, mix
-from searchlens.operators.components import connected_components, first_reached
+from searchlens.operators.components import connected_components
 from searchlens.session import checkpoint_root
 
 # A shingle is frequent when about this many documents hold it, or one in FREQUENT_SHARE if that is

@@ -36,8 +36,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlens.llm.groups import first_reached
 from searchlens.llm.vectors import matrix, usable_vectors
-from searchlens.operators.components import connected_components, first_reached
+from searchlens.operators.components import connected_components
 from searchlens.session import checkpoint_root
 
 # Vectors that a projection holds on average.
