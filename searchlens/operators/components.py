@@ -11,7 +11,6 @@ round deep and a lost executor only recomputes the current round.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +45,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
     return nodes.select("node").distinct().join(labels, "node", "left").select(
         "node", F.coalesce("label", "node").alias("component"))
-
-
-def first_reached(links: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links the number of the first row that links lead to."""
-    group = np.full(len(links), -1)
-    for i in range(len(links)):
-        if group[i] < 0:
-            reached = new = np.arange(len(links)) == i
-            while new.any():
-                new = links[new].any(0) & ~reached
-                reached = reached | new
-            group[reached] = i
-    return group
