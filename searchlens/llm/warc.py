@@ -82,16 +82,18 @@ def record_text(refers_to: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html",
-                   least_bytes: int = LEAST_BYTES) -> None:
+                   least_bytes: int = LEAST_BYTES, compression: str = "gzip") -> None:
     """Write one record per row of ``pages`` to new archive files in ``folder``.
 
+    With ``compression="none"`` files are larger, but several tasks can read one.
     Rows that repeat the page with the largest id all keep their payload.
     Other columns are ignored; an empty table gives a folder without records.
     """
     records = page_records(pages, page_id, url, html)
     revisits = find_revisits(records.select("page_id", "digest", "bytes"), least_bytes)
     # Every record ends with a blank line.
-    records.join(revisits, ["page_id", "digest"], "left").select(record_text(F.col("refers_to"))).write.option("lineSep", BLANK).text(folder)
+    records.join(revisits, ["page_id", "digest"], "left").select(record_text(F.col("refers_to"))).write.text(
+        folder, compression=compression, lineSep=BLANK)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Archives read back against their pages. All pages are made up for the tests."""
 
+import gzip
 import hashlib
 import os
 
@@ -25,13 +26,13 @@ def expected(rows, least=1000):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("split_bytes", ["128m", "1k"])
-def test_archives_hold_every_page(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize("compression,split_bytes", [("gzip", "128m"), ("none", "1k")])
+def test_archives_hold_every_page(spark, tmp_path, compression, split_bytes):
     pages = [(i, f"http://site.example/{i}\r\nx", html) for i, html in enumerate([None, *ODD, *ODD, *[LONG] * 50])]
     pages += [(-1, "http://site.example/WARC/1.1", "short"), (None, None, LONG), (60, "http://site.example/again", LONG), (60, "http://site.example/again", LONG)]
     table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, digest string")
     folder = os.path.join(tmp_path, "archives")
-    warc.write_archives(table, folder)
+    warc.write_archives(table, folder, compression=compression)
     spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     try:
         found = warc.read_archives(spark, folder).collect()
@@ -48,8 +49,10 @@ def test_record_lengths_are_right(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([(i, "u", html) for i, html in enumerate(ODD * 2)], "page_id long, url string, html string"), folder)
     records = 0
     for name in os.listdir(folder):
-        with open(os.path.join(folder, name), "rb") as file:
-            data = file.read() if name.startswith("part-") else b""
+        if not name.startswith("part-"):
+            continue
+        with gzip.open(os.path.join(folder, name)) as file:
+            data = file.read()
         while data:  # as any reader of archives does: headers up to a blank line, then as many bytes as they say
             head, rest = data.split(b"\r\n\r\n", 1)
             lines = head.decode().split("\r\n")
