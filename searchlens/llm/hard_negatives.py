@@ -33,7 +33,7 @@ from searchlens.session import new_checkpoint_path
 BLOCK_ROWS = 2_048
 GROUP_ROWS = 1_024
 # Blocks that a task compares with a group of anchors, and zone maps that it looks at in one go.
-TASK_BLOCKS = 32
+TASK_BLOCKS = 8
 TASK_ZONES = 4_096
 # Blocks that each anchor reads in the first pass of a search.
 FIRST_BLOCKS = 2
