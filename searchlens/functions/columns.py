@@ -71,10 +71,10 @@ def month_start(day: Column) -> Column:
 
 def json_text(payload: Column, key: str) -> Column:
     """Text of a top-level key of a JSON object; NULL when absent, JSON null or invalid."""
-    # The reader of single keys forgives broken texts. In brackets, a valid text is an array of one element.
-    listed = F.concat(F.lit("["), payload, F.lit("]"))
-    valid = F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1)
-    return F.when(valid, F.get_json_object(payload, f"$.{key}"))
+    # The reader of single keys forgives broken texts. A valid one is the first of two objects in this list, and nothing else.
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(listed) == 2) & payload.rlike("[}][ \\t\\r\\n]*$"), F.get_json_object(payload, f"$.{key}"))
 
 
 def cents_to_amount(cents: Column, precision: int = 18) -> Column:

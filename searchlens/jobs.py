@@ -7,20 +7,21 @@ written. Everything else returns a lazily planned DataFrame.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlens.config import BUCKET_TABLE, DASHBOARD_TABLE, DEFAULT, USAGE_TABLE, SearchConfig
 from searchlens.plans import (
-    approx, attribution, audits, dashboard, funnels, intents, orders, refresh, search_base as sb, terms,
-    usage, usage_analytics, volume,
+    approx, attribution, audiences, audits, catalog, dashboard, devices, funnels, intents, journeys, orders, refresh, rollover,
+    search_base as sb, spelling, terms, usage, usage_analytics, volume,
 )
 from searchlens.plans.refresh import USAGE_PARTITIONING
 from searchlens.session import target_root
+from searchlens.sources.catalog import attach_inputs
 from searchlens.sources.schemas import TERM_DASHBOARD, USAGE_RATE
-from searchlens.sources.tables import Inputs, latest_version, read_version, replace_partitions, replace_table
+from searchlens.sources.tables import Inputs, published_version, read_version, replace_table
 
 
 def _inputs(spark: SparkSession, input_dir: str) -> Inputs:
@@ -87,7 +88,7 @@ def _usage_written(spark: SparkSession, input_dir: str, cfg: SearchConfig) -> Da
     i = _inputs(spark, input_dir)
     rows = usage.usage_rate(i.visitors, _base(i, cfg), _orders(i, cfg), i.usage_archive, cfg)
     root = target_root(spark)
-    return read_version(spark, replace_table(rows, root, USAGE_TABLE, USAGE_PARTITIONING), USAGE_RATE)
+    return read_version(spark, replace_table(rows, root, USAGE_TABLE, USAGE_PARTITIONING, refresh.made_from(i, cfg)), USAGE_RATE)
 
 
 def usage_rate_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -129,21 +130,59 @@ def refresh_rerun_after_stop_job(spark: SparkSession, input_dir: str) -> DataFra
 
 
 def usage_rate_incremental_job(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Replace only the last four days of the usage table kept for these inputs; returns the table's contents.
+    """Recompute only the last four days of the published usage table; returns the table's contents.
 
-    The table is built whole, with exact counts, when there is none yet. No other job writes it.
+    The other days are copied from it into a new version, so a stopped run changes nothing. A table that was not
+    built from these inputs with exact counts is built whole.
     """
     i = _inputs(spark, input_dir)
-    root = target_root(spark)
-    name = f"{USAGE_TABLE}_incremental_{hashlib.sha256(input_dir.encode()).hexdigest()[:12]}"
-    path = latest_version(spark, root, name)
+    path = published_version(spark, USAGE_TABLE, refresh.made_from(i, DEFAULT))
     if path is None:
-        rows = usage.usage_rate(i.visitors, _base(i), _orders(i), i.usage_archive)
-        return read_version(spark, replace_table(rows, root, name, USAGE_PARTITIONING), USAGE_RATE)
+        return _usage_written(spark, input_dir, DEFAULT)
     lo, hi = usage_analytics.refresh_window(i.visitors)
     recent = usage_analytics.usage_for_days(i.visitors, _base(i), _orders(i), i.usage_archive, lo, hi)
-    replace_partitions(recent, path, USAGE_PARTITIONING)
-    return read_version(spark, path, USAGE_RATE)
+    kept = read_version(spark, path, USAGE_RATE).where((F.col("dte") < F.lit(lo)) | (F.col("dte") > F.lit(hi)))
+    merged = replace_table(kept.unionByName(recent), target_root(spark), USAGE_TABLE, USAGE_PARTITIONING, refresh.made_from(i, DEFAULT))
+    return read_version(spark, merged, USAGE_RATE)
+
+
+def catalog_refresh_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Refresh the dashboard tables by name, from and to the schemas that two settings name.
+
+    The input folder's tables are first made known in ``searchlens.source_schema``; the results appear in
+    ``searchlens.target_schema``.
+    """
+    source = spark.conf.get("searchlens.source_schema", "search_source")
+    target = spark.conf.get("searchlens.target_schema", "search_dashboards")
+    attach_inputs(spark, input_dir, source)
+    return catalog.catalog_refresh(spark, source, target, target_root(spark))
+
+
+def archive_rollover_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Freeze the live days of 2023 into the archives."""
+    return rollover.archive_rollover(_inputs(spark, input_dir), target_root(spark), date(2024, 1, 1))
+
+
+def active_devices_cube_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = _inputs(spark, input_dir)
+    return devices.active_devices_cube(i.visitors, _base(i), _orders(i))
+
+
+# What searches lead to ----------------------------------------------------------------------
+
+def term_search_to_order_funnel_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = _inputs(spark, input_dir)
+    return journeys.term_search_to_order_funnel(_base(i), i.attributions)
+
+
+def session_journeys_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = _inputs(spark, input_dir)
+    return journeys.session_journeys(_base(i), i.attributions, i.deliveries)
+
+
+def term_top_stores_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = _inputs(spark, input_dir)
+    return journeys.term_top_stores(_base(i), i.attributions)
 
 
 # Funnels ------------------------------------------------------------------------------------
@@ -200,6 +239,14 @@ def term_variant_clusters_job(spark, input_dir):
     return terms.term_variant_clusters(_kept(_inputs(spark, input_dir)))
 
 
+def spelling_corrections_job(spark, input_dir):
+    return spelling.spelling_corrections(_base(_inputs(spark, input_dir)))
+
+
+def term_audience_overlap_approx_job(spark, input_dir):
+    return audiences.term_audience_overlap(_base(_inputs(spark, input_dir)))
+
+
 def parent_term_narrowing_job(spark, input_dir):
     return terms.parent_term_narrowing(_kept(_inputs(spark, input_dir)))
 
@@ -423,8 +470,7 @@ def _stream_paths(spark: SparkSession, name: str, input_dir: str) -> tuple[str,
     The progress folder sits beside the output table under the same root, so the two are kept
     or cleared together and a new table never inherits old progress.
     """
-    import hashlib
-
+    
     key = f"{name}-{hashlib.sha1(input_dir.rstrip('/').encode()).hexdigest()[:12]}"
     root = f"{target_root(spark)}/streams"
     return f"{root}/{key}", f"{root}/_progress/{key}"

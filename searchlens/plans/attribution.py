@@ -83,19 +83,24 @@ def attributed_orders(
     return join_vertical_store(checkouts, vertical_stores, cfg).select(*ORDER_COLUMNS)
 
 
+def credited_sql(attributions: str) -> str:
+    """Reference SQL (DuckDB) of the search-credited checkouts in ``attributions``, with local day and order id."""
+    return f"""
+  SELECT * FROM (
+    SELECT CAST(timezone('America/Los_Angeles', timezone('UTC', a.conversion_event_time)) AS DATE) AS event_date,
+           a.conversion_event_time, a.device_id, a.conversion_event_session_id, a.product_feature,
+           CASE WHEN json_valid(a.conversion_event_properties)
+                THEN json_extract_string(a.conversion_event_properties, '$.order_uuid') END AS order_uuid,
+           a.store_id
+    FROM {attributions} a
+    WHERE a.conversion_event_label = 'checkout_success'
+      AND a.product_feature IN ('Autocomplete', 'Core Search', 'Cuisine Filter', 'Vertical Search'))
+  WHERE event_date >= DATE '2023-11-01'"""
+
+
 # Reference SQL (DuckDB) of search-credited checkouts with order value and store.
-ATTRIBUTED_ORDERS_BODY_SQL = """
-credited AS (
-  SELECT CAST(timezone('America/Los_Angeles', timezone('UTC', a.conversion_event_time)) AS DATE) AS event_date,
-         a.conversion_event_time, a.device_id, a.conversion_event_session_id, a.product_feature,
-         CASE WHEN json_valid(a.conversion_event_properties)
-              THEN json_extract_string(a.conversion_event_properties, '$.order_uuid') END AS order_uuid,
-         a.store_id
-  FROM attributions a
-  WHERE a.conversion_event_label = 'checkout_success'
-    AND a.product_feature IN ('Autocomplete', 'Core Search', 'Cuisine Filter', 'Vertical Search')
-), credited_since AS (
-  SELECT * FROM credited WHERE event_date >= DATE '2023-11-01'
+ATTRIBUTED_ORDERS_BODY_SQL = f"""
+credited_since AS ({credited_sql("attributions")}
 ), attributed_orders AS (
   SELECT c.event_date, c.device_id, c.conversion_event_session_id, v.store_id AS new_vertical_store_id,
          c.product_feature, c.order_uuid, CAST(CAST(d.gov AS DECIMAL(20,0)) * 0.01 AS DECIMAL(18,2)) AS gmv

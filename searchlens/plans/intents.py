@@ -191,7 +191,7 @@ INTENT_CASE_CONFLICTS_BODY = f"""SELECT g.term, g.n_rows, g.n_spellings, g.n_sco
 FROM (SELECT {_duck_lower('search_term')} AS term, count(*) AS n_rows, count(DISTINCT search_term) AS n_spellings,
         count(DISTINCT {_SCORES}) AS n_score_sets
       FROM term_intents GROUP BY 1 HAVING count(*) >= 2) g
-LEFT JOIN term_volume v ON v.search_term = g.term"""
+LEFT JOIN volume_buckets v ON v.search_term = g.term"""
 
 _QUALITY = [(f"null_{c}", f"count(*) FILTER (WHERE {c} IS NULL)") for c in SCORE_COLUMNS] + [
     (f"out_of_range_{c}", f"count(*) FILTER (WHERE {c} < 0 OR {c} > 1)") for c in SCORE_COLUMNS]

@@ -1,85 +1,67 @@
-"""Reference SQL (DuckDB dialect) of the builds and analytics, for tests as oracles.
+"""Reference SQL (DuckDB dialect) of the jobs, for tests to compare them with.
 
-Each statement reads only the raw input tables registered as views under
-their own names, and states in the plainest form (one ``COUNT(DISTINCT ...)``
-per measure) what the Spark plans compute with their hand-shaped plans.
-Statements about what follows from the built tables also read those, as
-``volume_buckets``, ``usage_live`` and ``dashboard_live``.
+Statements read the input tables under their own names. Those about what
+follows from the builds also read these, which the tests recount: ``kept`` (the
+raw searches that pass the filters), ``search_base``, ``volume_buckets``,
+``usage`` and ``dashboard`` (archives included), and the checkouts in
+``attributed_orders`` and, without repeated rows, ``unique_credited``.
 """
 
 from __future__ import annotations
 
 from searchlens.plans import audits, funnels, intents, kpis, orders, terms, usage_analytics
-from searchlens.plans.attribution import ATTRIBUTED_ORDERS_BODY_SQL, ATTRIBUTED_ORDERS_SQL
-from searchlens.plans.search_base import SEARCH_BASE_SQL, with_kept, with_search_base
+from searchlens.plans.attribution import ATTRIBUTED_ORDERS_BODY_SQL, ATTRIBUTED_ORDERS_SQL, credited_sql
 
-
-def _with(*ctes: str, body: str) -> str:
-    return with_search_base(", " + ", ".join(ctes) + " " + body)
-
-
-def _base_only(body: str) -> str:
-    return with_search_base(body)
-
-
-_USAGE_CTE = "usage AS (SELECT * FROM usage_live UNION ALL SELECT * FROM usage_archive)"
-_DASHBOARD_CTE = "dashboard AS (SELECT * FROM dashboard_live UNION ALL BY NAME SELECT * FROM dashboard_archive)"
-_UNIQUE_CREDITED = ("unique_credited AS (SELECT * FROM (" + ATTRIBUTED_ORDERS_BODY_SQL.split("credited AS (", 1)[1]
-                    .split("), credited_since AS", 1)[0].replace("FROM attributions a", "FROM (SELECT DISTINCT * FROM attributions) a")
-                    + ") WHERE event_date >= DATE '2023-11-01')")
+UNIQUE_CREDITED_SQL = credited_sql("(SELECT DISTINCT * FROM attributions)")
 
 INTENTS_READY_CHECK_SQL = (
     "SELECT CAST(CASE WHEN count(*) > 0 THEN 0 ELSE -1 END AS INTEGER) AS return_code "
     "FROM (SELECT 1 FROM term_intents LIMIT 1)")
-USAGE_RATE_SQL = _with(_USAGE_CTE, body="SELECT * FROM usage")
-TERM_DASHBOARD_SQL = _with(_DASHBOARD_CTE, body="SELECT * FROM dashboard")
-DAILY_REFRESH_SQL = (
-    "SELECT 'search_vol_bucket_base_new' AS table_name, 'written' AS status, count(*) AS row_count FROM volume_buckets "
-         "UNION ALL SELECT 'search_state_usage_rate_new', 'written', "
-         "(SELECT count(*) FROM usage_live) + (SELECT count(*) FROM usage_archive) "
-         "UNION ALL SELECT 'state_search_dashboard_new', 'written', "
-         "(SELECT count(*) FROM dashboard_live) + (SELECT count(*) FROM dashboard_archive)")
-
-TERM_FUNNEL_DAILY_SQL = _base_only(funnels.TERM_FUNNEL_DAILY_BODY)
-TERM_FUNNEL_TOTALS_SQL = _base_only(funnels.TERM_FUNNEL_TOTALS_BODY)
-COUNTRY_FUNNEL_DAILY_SQL = _base_only(funnels.COUNTRY_FUNNEL_DAILY_BODY)
-DISTRICT_FUNNEL_DAILY_SQL = _base_only(funnels.DISTRICT_FUNNEL_DAILY_BODY)
-ORIGIN_MIX_DAILY_SQL = _base_only(funnels.ORIGIN_MIX_DAILY_BODY)
-LOGGED_OUT_SHARE_DAILY_SQL = _base_only(funnels.LOGGED_OUT_SHARE_DAILY_BODY)
-SEARCH_TYPE_MIX_DAILY_SQL = _base_only(funnels.SEARCH_TYPE_MIX_DAILY_BODY)
-ZERO_RESULT_RATE_DAILY_SQL = _base_only(funnels.ZERO_RESULT_RATE_DAILY_BODY)
-SEARCH_HOUR_PROFILE_SQL = _base_only(funnels.SEARCH_HOUR_PROFILE_BODY)
-FUNNEL_BY_BUCKET_DAILY_SQL = _base_only(funnels.FUNNEL_BY_BUCKET_DAILY_BODY)
-
-TERM_VARIANTS_SQL = with_kept(terms.TERM_VARIANTS_BODY)
-PARENT_TERM_NARROWING_SQL = with_kept(terms.PARENT_TERM_NARROWING_BODY)
-REFORMULATION_PAIRS_SQL = _base_only(terms.REFORMULATION_PAIRS_BODY)
-SESSION_DEPTH_SQL = _base_only(terms.SESSION_DEPTH_BODY)
-TERM_RANK_DAILY_SQL = _base_only(terms.TERM_RANK_DAILY_BODY)
-NEW_TERMS_DAILY_SQL = _base_only(terms.NEW_TERMS_DAILY_BODY)
-TERM_TREND_WEEKLY_SQL = _base_only(terms.TERM_TREND_WEEKLY_BODY)
-EMERGING_TERMS_SQL = _base_only(terms.EMERGING_TERMS_BODY)
-TOP_ZERO_RESULT_TERMS_SQL = _base_only(terms.TOP_ZERO_RESULT_TERMS_BODY)
-ZERO_RESULT_TERMS_BY_DISTRICT_SQL = _base_only(terms.ZERO_RESULT_TERMS_BY_DISTRICT_BODY)
-MEAN_CLICK_POSITION_SQL = _base_only(terms.MEAN_CLICK_POSITION_BODY)
-CLICK_POSITION_HISTOGRAM_SQL = _base_only(terms.CLICK_POSITION_HISTOGRAM_BODY)
-DEVICE_SEARCH_FREQUENCY_SQL = _base_only(terms.DEVICE_SEARCH_FREQUENCY_BODY)
-SEARCHER_RETENTION_SQL = _with(terms.SEARCHER_RETENTION_BODY.removeprefix("WITH ").split("\nSELECT g.cohort_week")[0],
-                               body="SELECT g.cohort_week" + terms.SEARCHER_RETENTION_BODY.split("\nSELECT g.cohort_week")[1])
-
-INTENT_MIX_DAILY_SQL = _base_only(intents.INTENT_MIX_DAILY_BODY)
-INTENT_FUNNEL_SQL = _with(intents.INTENT_FUNNEL_BODY.removeprefix("WITH ").split("\nSELECT l.intent")[0],
-                          body="SELECT l.intent" + intents.INTENT_FUNNEL_BODY.split("\nSELECT l.intent")[1])
-ITEM_STORE_SHARE_DAILY_SQL = _base_only(intents.ITEM_STORE_SHARE_DAILY_BODY)
-INTENT_COVERAGE_GAP_SQL = _base_only(intents.INTENT_COVERAGE_GAP_BODY)
-INTENT_CASE_CONFLICTS_SQL = _base_only(intents.INTENT_CASE_CONFLICTS_BODY)
+USAGE_RATE_SQL = "SELECT * FROM usage"
+TERM_DASHBOARD_SQL = "SELECT * FROM dashboard"
+DAILY_REFRESH_SQL = """
+SELECT 'search_vol_bucket_base_new' AS table_name, 'written' AS status, count(*) AS row_count FROM volume_buckets
+UNION ALL SELECT 'search_state_usage_rate_new', 'written', count(*) FROM usage
+UNION ALL SELECT 'state_search_dashboard_new', 'written', count(*) FROM dashboard"""
+
+TERM_FUNNEL_DAILY_SQL = funnels.TERM_FUNNEL_DAILY_BODY
+TERM_FUNNEL_TOTALS_SQL = funnels.TERM_FUNNEL_TOTALS_BODY
+COUNTRY_FUNNEL_DAILY_SQL = funnels.COUNTRY_FUNNEL_DAILY_BODY
+DISTRICT_FUNNEL_DAILY_SQL = funnels.DISTRICT_FUNNEL_DAILY_BODY
+ORIGIN_MIX_DAILY_SQL = funnels.ORIGIN_MIX_DAILY_BODY
+LOGGED_OUT_SHARE_DAILY_SQL = funnels.LOGGED_OUT_SHARE_DAILY_BODY
+SEARCH_TYPE_MIX_DAILY_SQL = funnels.SEARCH_TYPE_MIX_DAILY_BODY
+ZERO_RESULT_RATE_DAILY_SQL = funnels.ZERO_RESULT_RATE_DAILY_BODY
+SEARCH_HOUR_PROFILE_SQL = funnels.SEARCH_HOUR_PROFILE_BODY
+FUNNEL_BY_BUCKET_DAILY_SQL = funnels.FUNNEL_BY_BUCKET_DAILY_BODY
+
+TERM_VARIANTS_SQL = terms.TERM_VARIANTS_BODY
+PARENT_TERM_NARROWING_SQL = terms.PARENT_TERM_NARROWING_BODY
+REFORMULATION_PAIRS_SQL = terms.REFORMULATION_PAIRS_BODY
+SESSION_DEPTH_SQL = terms.SESSION_DEPTH_BODY
+TERM_RANK_DAILY_SQL = terms.TERM_RANK_DAILY_BODY
+NEW_TERMS_DAILY_SQL = terms.NEW_TERMS_DAILY_BODY
+TERM_TREND_WEEKLY_SQL = terms.TERM_TREND_WEEKLY_BODY
+EMERGING_TERMS_SQL = terms.EMERGING_TERMS_BODY
+TOP_ZERO_RESULT_TERMS_SQL = terms.TOP_ZERO_RESULT_TERMS_BODY
+ZERO_RESULT_TERMS_BY_DISTRICT_SQL = terms.ZERO_RESULT_TERMS_BY_DISTRICT_BODY
+MEAN_CLICK_POSITION_SQL = terms.MEAN_CLICK_POSITION_BODY
+CLICK_POSITION_HISTOGRAM_SQL = terms.CLICK_POSITION_HISTOGRAM_BODY
+DEVICE_SEARCH_FREQUENCY_SQL = terms.DEVICE_SEARCH_FREQUENCY_BODY
+SEARCHER_RETENTION_SQL = terms.SEARCHER_RETENTION_BODY
+
+INTENT_MIX_DAILY_SQL = intents.INTENT_MIX_DAILY_BODY
+INTENT_FUNNEL_SQL = intents.INTENT_FUNNEL_BODY
+ITEM_STORE_SHARE_DAILY_SQL = intents.ITEM_STORE_SHARE_DAILY_BODY
+INTENT_COVERAGE_GAP_SQL = intents.INTENT_COVERAGE_GAP_BODY
+INTENT_CASE_CONFLICTS_SQL = intents.INTENT_CASE_CONFLICTS_BODY
 TERM_INTENTS_QUALITY_SQL = intents.TERM_INTENTS_QUALITY_SQL
 
 FILTER_DROP_AUDIT_SQL = audits.FILTER_DROP_AUDIT_SQL
 DUPLICATE_SEARCH_EVENTS_SQL = audits.DUPLICATE_SEARCH_EVENTS_SQL
 SEARCH_DATE_MISMATCH_SQL = audits.SEARCH_DATE_MISMATCH_SQL
-DISTRICT_MATCH_AUDIT_SQL = with_kept(audits.DISTRICT_MATCH_AUDIT_BODY)
-UNCOUNTABLE_SEARCHES_DAILY_SQL = with_kept(audits.UNCOUNTABLE_SEARCHES_DAILY_BODY)
+DISTRICT_MATCH_AUDIT_SQL = audits.DISTRICT_MATCH_AUDIT_BODY
+UNCOUNTABLE_SEARCHES_DAILY_SQL = audits.UNCOUNTABLE_SEARCHES_DAILY_BODY
 VISITOR_QUALITY_SQL = audits.VISITOR_QUALITY_SQL
 VERTICAL_STORE_LINE_CONFLICTS_SQL = audits.VERTICAL_STORE_LINE_CONFLICTS_SQL
 
@@ -89,27 +71,23 @@ ATTRIBUTED_GMV_BY_BUSINESS_LINE_SQL = (
     + orders.ATTRIBUTED_GMV_BY_BUSINESS_LINE_BODY.removeprefix("WITH "))
 UNMATCHED_ATTRIBUTION_ORDERS_SQL = f"WITH {ATTRIBUTED_ORDERS_BODY_SQL} {orders.UNMATCHED_ATTRIBUTION_ORDERS_BODY}"
 SPLIT_CART_DELIVERIES_SQL = orders.SPLIT_CART_DELIVERIES_SQL
-SEARCH_TO_ORDER_LATENCY_SQL = _with(_UNIQUE_CREDITED, body=orders.SEARCH_TO_ORDER_LATENCY_BODY)
-TERM_ORDER_VALUE_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, orders.TERM_ORDER_VALUE_BODY.removeprefix("WITH ").split("\nSELECT l.search_term")[0],
-                             body="SELECT l.search_term" + orders.TERM_ORDER_VALUE_BODY.split("\nSELECT l.search_term")[1])
+SEARCH_TO_ORDER_LATENCY_SQL = orders.SEARCH_TO_ORDER_LATENCY_BODY
+TERM_ORDER_VALUE_SQL = orders.TERM_ORDER_VALUE_BODY
 
-USAGE_RATIOS_DAILY_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, body=usage_analytics.USAGE_RATIOS_DAILY_BODY)
-DISTRICT_SEARCH_PENETRATION_SQL = _base_only(usage_analytics.DISTRICT_SEARCH_PENETRATION_BODY)
-USAGE_MONTHLY_ROLLUP_SQL = _with(_USAGE_CTE,
-                                 body=usage_analytics.USAGE_MONTHLY_ROLLUP_BODY)
-USAGE_ANOMALY_FLAGS_SQL = _with(_USAGE_CTE,
-                                body=usage_analytics.USAGE_ANOMALY_FLAGS_BODY)
-ARCHIVE_OVERLAP_SQL = _base_only(usage_analytics.ARCHIVE_OVERLAP_BODY)
-DASHBOARD_WEEKLY_ROLLUP_SQL = _with(_DASHBOARD_CTE,
-                                    body=usage_analytics.DASHBOARD_WEEKLY_ROLLUP_BODY)
+USAGE_RATIOS_DAILY_SQL = usage_analytics.USAGE_RATIOS_DAILY_BODY
+DISTRICT_SEARCH_PENETRATION_SQL = usage_analytics.DISTRICT_SEARCH_PENETRATION_BODY
+USAGE_MONTHLY_ROLLUP_SQL = usage_analytics.USAGE_MONTHLY_ROLLUP_BODY
+USAGE_ANOMALY_FLAGS_SQL = usage_analytics.USAGE_ANOMALY_FLAGS_BODY
+ARCHIVE_OVERLAP_SQL = usage_analytics.ARCHIVE_OVERLAP_BODY
+DASHBOARD_WEEKLY_ROLLUP_SQL = usage_analytics.DASHBOARD_WEEKLY_ROLLUP_BODY
 
 # Streams end with exactly the rows of their batch counterparts (live rows only, no archives).
-SEARCH_BASE_STREAM_SQL = SEARCH_BASE_SQL
+SEARCH_BASE_SQL = SEARCH_BASE_STREAM_SQL = "SELECT * FROM search_base"
 ATTRIBUTED_ORDERS_STREAM_SQL = ATTRIBUTED_ORDERS_SQL
-TERM_VOLUME_STREAM_SQL = _base_only(
+TERM_VOLUME_STREAM_SQL = (
     "SELECT search_term, count(DISTINCT search_id) AS search_sessions FROM search_base GROUP BY search_term")
-HOURLY_SEARCH_VOLUME_STREAM_SQL = _base_only(
+HOURLY_SEARCH_VOLUME_STREAM_SQL = (
     "SELECT CAST(date_trunc('hour', search_event_start_timestamp) AS TIMESTAMP) AS window_start, platform, "
     "count(*) AS searches, count(DISTINCT search_id) AS search_sessions FROM search_base GROUP BY ALL")
 
-DAILY_SEARCH_KPIS_SQL = _with(ATTRIBUTED_ORDERS_BODY_SQL, body=kpis.DAILY_SEARCH_KPIS_BODY)
+DAILY_SEARCH_KPIS_SQL = kpis.DAILY_SEARCH_KPIS_BODY

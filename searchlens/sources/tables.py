@@ -75,28 +75,48 @@ def table_path(target_root: str, name: str) -> str:
     return f"{target_root.rstrip('/')}/{name}"
 
 
-def replace_table(df: DataFrame, target_root: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
+def new_version(target_root: str, name: str) -> str:
+    """A folder for a new version of output table ``name``; later versions sort after earlier ones."""
+    return f"{table_path(target_root, name)}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
+def replace_table(df: DataFrame, target_root: str, name: str, partition_by: tuple[str, ...] = (), made_from: str = "") -> str:
     """Build a new version of output table ``name`` and return its folder.
 
     Each version has a folder of its own, so neither a stopped attempt nor a
     build at the same time touches the rows that others read. Once written, it
     becomes what the view ``name`` shows. Older versions stay until their owner
-    removes them.
+    removes them. ``made_from`` says what the rows were built from, for
+    ``published_version``.
     """
-    path = f"{table_path(target_root, name)}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    path = new_version(target_root, name)
     # One shuffle so each partition folder gets its files from one task.
     writer = df.repartition(*partition_by).write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
-    publish(df.sparkSession, name, path)
+    publish(df.sparkSession, name, path, made_from)
     return path
 
 
-def publish(spark: SparkSession, name: str, path: str) -> None:
+def _published_schema(spark: SparkSession) -> str:
+    return spark.conf.get("searchlens.schema", None) or spark.catalog.currentDatabase()
+
+
+def publish(spark: SparkSession, name: str, path: str, made_from: str = "") -> None:
     """Show the rows in ``path`` as view ``name`` of the schema that ``searchlens.schema`` names (default: the current one)."""
-    schema = spark.conf.get("searchlens.schema", None) or spark.catalog.currentDatabase()
+    schema = _published_schema(spark)
     with _PUBLISHING:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
-        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` TBLPROPERTIES ('path' = '{path}', 'made_from' = '{made_from}') "
+                  f"AS SELECT * FROM parquet.`{path}`")
+
+
+def published_version(spark: SparkSession, name: str, made_from: str) -> str | None:
+    """Folder of the rows that view ``name`` shows, if they were built from ``made_from``."""
+    full = f"`{_published_schema(spark)}`.`{name}`"
+    if not spark.catalog.tableExists(full):
+        return None
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
+    return properties.get("path") if properties.get("made_from") == made_from else None
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:

@@ -9,10 +9,16 @@ from decimal import Decimal
 from functools import cache
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from searchlens.plans import attribution, dashboard, search_base as sb, usage, volume
-from searchlens.sources.tables import Inputs
+from recount import Recount
+from searchlens.plans.attribution import ATTRIBUTED_ORDERS_SQL
+from searchlens.plans.reference_sql import UNIQUE_CREDITED_SQL
+from searchlens.plans.search_base import search_base
+from searchlens.sources.schemas import INPUT_SCHEMAS, TERM_DASHBOARD, USAGE_RATE
 
 TABLES = (
     "search_events", "districts", "visitors", "attributions", "deliveries", "vertical_stores",
@@ -21,18 +27,21 @@ TABLES = (
 
 
 @cache
-def built_tables(data_dir: str) -> dict:
-    """The builds that other statements start from; hand-made rows test the builds themselves."""
-    i = Inputs(SparkSession.getActiveSession(), data_dir)
-    base = sb.search_base(i.search_events, i.districts)
-    orders = attribution.attributed_orders(i.attributions, None, i.vertical_stores)
-    buckets = volume.volume_buckets(base)
-    return {
-        "term_volume": volume.term_volume(base).toArrow(),
-        "volume_buckets": buckets.toArrow(),
-        "usage_live": usage.usage_live(i.visitors, base, orders).toArrow(),
-        "dashboard_live": dashboard.dashboard_live(base, buckets, i.term_intents).toArrow(),
+def recounted_tables(data_dir: str) -> dict:
+    """Builds that other statements start from, recounted in plain Python."""
+    recount = Recount(data_dir)
+    kept_columns = [f.name for f in INPUT_SCHEMAS["search_events"]]
+    base = search_base(*(SparkSession.getActiveSession().createDataFrame([], INPUT_SCHEMAS[n]) for n in ("search_events", "districts")))
+    volume = StructType().add("search_term", "string").add("search_sessions", "long").add("volume_bucket", "string")
+    rows = {
+        "kept": (INPUT_SCHEMAS["search_events"], [tuple(r[c] for c in kept_columns) for r in recount.kept]),
+        "search_base": (base.schema, [tuple(r.values()) for r in recount.base]),
+        "volume_buckets": (volume, [(term, n, recount.buckets[term]) for term, n in recount.sessions.items()]),
+        "usage_live": (USAGE_RATE, recount.usage()),
+        "dashboard_live": (TERM_DASHBOARD, recount.dashboard()),
     }
+    return {name: pa.table([pa.array(c, f.type) for c, f in zip(zip(*found) if found else [[]] * len(schema), to_arrow_schema(schema))], schema.fieldNames())
+            for name, (schema, found) in rows.items()}
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -40,8 +49,12 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    for name, rows in built_tables(data_dir).items():
+    for name, rows in recounted_tables(data_dir).items():
         con.register(name, rows)
+    for name, sql in (("usage", "SELECT * FROM usage_live UNION ALL SELECT * FROM usage_archive"),
+                      ("dashboard", "SELECT * FROM dashboard_live UNION ALL BY NAME SELECT * FROM dashboard_archive"),
+                      ("attributed_orders", ATTRIBUTED_ORDERS_SQL), ("unique_credited", UNIQUE_CREDITED_SQL)):
+        con.execute(f"CREATE VIEW {name} AS {sql}")
     return con
 
 

@@ -146,7 +146,7 @@ def test_components_of_a_long_chain_with_the_smallest_node_last(spark):
 def test_only_valid_json_gives_a_text(spark):
     from searchlens.functions.columns import json_text
 
-    # Texts broken on purpose, after a valid one.
-    texts = ['{"id": "a"}', "{'id': 'a'}", '{"id": "a"} x', '{"id": "a\tb"}', '{"id": "a"},{"b": 1}', '{"id": "a"', None]
+    # Texts broken on purpose, after two valid ones.
+    texts = ['{"id": "a"}', '{"b": 1, "b": 2, "id": "a"} ', "{'id': 'a'}", '{"id": "a"}]', '{"id": "a"}],{"b": 1}', '{"id": NaN}', '{"id": "a"} x', '{"id": "a\tb"}', '{"id": "a"},{"b": 1}', '{"id": "a"', None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string")
-    assert [r["id"] for r in df.orderBy("n").select(json_text(df["t"], "id").alias("id")).collect()] == ["a"] + [None] * 6
+    assert [r["id"] for r in df.orderBy("n").select(json_text(df["t"], "id").alias("id")).collect()] == ["a", "a"] + [None] * 9

@@ -7,10 +7,8 @@ import pytest
 from oracle import diff_rows
 from searchlens import jobs
 from searchlens.plans import reference_sql
-from searchlens.plans.search_base import SEARCH_BASE_SQL
 
 SAME_AS = {
-    "search_base": SEARCH_BASE_SQL,
     "usage_rate_incremental": reference_sql.USAGE_RATE_SQL,
     "refresh_rerun_after_stop": reference_sql.DAILY_REFRESH_SQL,
 }
