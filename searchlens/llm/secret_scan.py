@@ -3,9 +3,10 @@
 Three patterns find what announces itself. For the rest, a window slides over
 every long unbroken string, and its Shannon entropy per character class is
 kept up to date from the counts of the character that enters and the one that
-leaves. A string is reported where some window is as mixed as random keys are,
-unless the allow-list knows it (UUIDs, links and paths, encoded images,
-alphabets and digit rows).
+leaves. A string is reported where some window is as mixed as random keys are.
+An allow-list takes out what it knows (UUIDs, file names, encoded images,
+alphabets and digit rows), and only that: the rest of the string is searched. In
+links every part of the path is searched by itself.
 """
 
 from __future__ import annotations
@@ -40,18 +41,21 @@ class CharacterClass:
     bits: float
 
 
-# Random hex strings reach about 3.4 bits over 20 characters, random base-64 strings about 4.3 over 24.
+# Random strings reach about 3.4 bits with hex digits and 3.9 with lower case or base 32, over 20 characters, and 4.3 with base 64 over 24.
 CLASSES = (
     CharacterClass(re.compile(r"[0-9A-Fa-f]{20,}"), (re.compile("[0-9]"), re.compile("[A-Fa-f]")), 20, 3.0),
+    CharacterClass(re.compile(r"[0-9a-z]{20,}"), (re.compile("[0-9].*[0-9]"), re.compile("[a-z]")), 20, 3.4),
+    CharacterClass(re.compile(r"[0-9A-Z]{20,}"), (re.compile("[0-9].*[0-9]"), re.compile("[A-Z]")), 20, 3.4),
     CharacterClass(re.compile(r"[0-9A-Za-z+/_-]{24,}"), (re.compile("[0-9]"), re.compile("[a-z]"), re.compile("[A-Z]")), 24, 3.9),
 )
-CANDIDATE = re.compile(r"[0-9A-Za-z+/_=.:-]{20,}")
-ALLOWED = (
-    re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"),
-    re.compile(r"://|^www\.|^/|\.(html?|php|png|jpe?g|gif|css|js)\b"),
-    re.compile(r"^data:|^base64"),
-    re.compile(r"0123456789|1234567890|abcdefghij|ABCDEFGHIJ"),
-)
+CANDIDATE = re.compile(r"[0-9A-Za-z+/_-]{20,}")
+ALLOWED = re.compile(
+    r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+    r"|[\w%-]+\.(?:html?|php|png|jpe?g|gif|css|js)\b"
+    r"|base64,[0-9A-Za-z+/=]+"
+    r"|[0-9A-Za-z]*(?:0123456789|1234567890|abcdefghij|ABCDEFGHIJ)[0-9A-Za-z]*")
+LINK = re.compile(r"(?:://|\bwww\.)[^\s\"'<>]+")
+PATH_PART = re.compile("[^/]+")
 
 
 def random_stretch(text: str, window: int, bits: float) -> tuple[int, int] | None:
@@ -73,6 +77,27 @@ def random_stretch(text: str, window: int, bits: float) -> tuple[int, int] | Non
     return None if first is None else (first, last)
 
 
+def unknown_strings(text: str) -> Iterator[tuple[str, int]]:
+    """Long unbroken strings with their places, without what the allow-list knows; paths of links in parts."""
+    known = links = None
+    for candidate in CANDIDATE.finditer(text):
+        if known is None:
+            known, links = ([m.span() for m in rule.finditer(text)] for rule in (ALLOWED, LINK))
+        at, end = candidate.span()
+        pieces = []
+        for start, stop in known:
+            if start < end and stop > at:
+                pieces.append((at, start))
+                at = stop
+        pieces.append((at, end))
+        in_link = any(start < end and stop > candidate.start() for start, stop in links)
+        for start, stop in pieces:
+            if in_link:
+                yield from ((m[0], m.start()) for m in PATH_PART.finditer(text, start, max(start, stop)))
+            elif stop > start:
+                yield text[start:stop], start
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each secret, by start and then kind; code points, end exclusive.
 
@@ -86,16 +111,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    for candidate in CANDIDATE.finditer(text):
-        if any(rule.search(candidate[0]) for rule in ALLOWED):
-            continue
+    for piece, at in unknown_strings(text):
         for kind in CLASSES:
-            for run in kind.chars.finditer(text, *candidate.span()):
+            for run in kind.chars.finditer(piece):
                 if not all(need.search(run[0]) for need in kind.needs):
                     continue
                 found = random_stretch(run[0], kind.window, kind.bits)
                 if found:
-                    start, end = run.start() + found[0], run.start() + found[1]
+                    start, end = at + run.start() + found[0], at + run.start() + found[1]
                     if all(end <= s or e <= start for _, s, e in spans):
                         spans.append(("entropy", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
