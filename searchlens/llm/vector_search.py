@@ -158,12 +158,14 @@ def nearest_vectors(table: DataFrame, is_query: str, k: int = 20, vec_id: str =
     Nearness is the inner product in double precision; ties go to the smaller
     id. A row never finds itself. Rows without an id, without a direction
     (null, zero, null or non-finite components), or of another length than
-    most take no part. Other columns are ignored; without queries or
-    candidates the result is empty.
+    most take no part. Rows with one id count as one, with the smallest of their
+    vectors. Other columns are ignored; without queries or candidates the
+    result is empty.
     """
     spark = table.sparkSession
     checkpoint_root(spark)
-    usable = usable_vectors(table, vec_id, embedding).where("vec_id is not null").withColumn("length", F.size("embedding"))
+    usable = (usable_vectors(table, vec_id, embedding).where("vec_id is not null").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+              .withColumn("length", F.size("embedding")))
     lengths = usable.groupBy("length").count().orderBy(F.desc("count"), "length").limit(1).collect()
     schema = "query_id bigint, vec_id bigint, score double"
     if not lengths:

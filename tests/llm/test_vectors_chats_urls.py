@@ -56,6 +56,13 @@ def test_neighbours_reach_recall(spark):
     assert vector_search.nearest_vectors(table.limit(0), "true").count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    values, table = vectors(spark)
+    once = sorted(map(tuple, vector_search.nearest_vectors(table, "vec_id % 20 = 0", k=10).collect()))
+    repeated = table.unionByName(table.where("vec_id % 4 = 0"))
+    assert sorted(map(tuple, vector_search.nearest_vectors(repeated, "vec_id % 20 = 0", k=10).collect())) == once
+
+
 def test_small_leaves_still_give_all_neighbours(spark, monkeypatch):
     centres = np.eye(16)[:3]
     tree = vector_search.CentreTree(np.vstack([centres.mean(0), centres]), ((1, 2, 3), (), (), ()))
