@@ -8,9 +8,14 @@ batches up to a token budget.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from searchlens.session import checkpoint_root
 
@@ -92,6 +97,38 @@ def pack_by_length(docs: DataFrame, length: Column, buckets: int = 16, batch_tok
                         F.concat_ws("-", "bucket_tokens", "part", number).alias("batch_id"))
 
 
+def add_batches(docs: DataFrame, length: Column, buckets: int = 16, batch_tokens: int = 65_536) -> DataFrame:
+    """``docs`` with ``n_tokens, bucket_tokens, batch_id`` for each row, which replace columns of these names.
+
+    Buckets and budget are those of ``pack_by_length``, but batches form among
+    the rows that one task reads. So whole documents come with their batch, and
+    no text is shuffled; each task may leave one batch per bucket unfilled. The
+    number in a ``batch_id`` depends on how the rows are stored, so write the
+    result before using it twice.
+    """
+    added = ["n_tokens", "bucket_tokens", "batch_id"]
+    sized = docs.drop(*added).withColumn("n_tokens", length)
+    histogram = sorted((r["bar"], r["count"]) for r in sized.groupBy(padded_length(F.col("n_tokens")).alias("bar")).count().collect())
+    bars, counts = np.array(histogram, dtype=np.int64).reshape(-1, 2).T
+    ends = np.array(best_boundaries(bars, counts, buckets) if histogram else [0], np.int64)
+    capacity = np.maximum(1, batch_tokens // np.maximum(ends, 1))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, held = TaskContext.get().partitionId(), np.zeros(len(ends), np.int64)
+        for batch in batches:
+            bucket = np.searchsorted(ends, batch["_bar"].to_numpy())
+            order = np.argsort(bucket, kind="stable")
+            place = np.empty(len(bucket), np.int64)
+            place[order] = np.arange(len(bucket)) - np.searchsorted(bucket[order], bucket[order])
+            number = (held[bucket] + place) // capacity[bucket]
+            held += np.bincount(bucket, minlength=len(ends))
+            names = pa.array([f"{end}-{task}-{n}" for end, n in zip(ends[bucket], number)], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ends[bucket]), names], [*batch.schema.names[:-1], *added[1:]])
+
+    schema = StructType([*sized.schema.fields, StructField("bucket_tokens", LongType()), StructField("batch_id", StringType())])
+    return sized.withColumn("_bar", padded_length(F.col("n_tokens")).cast("long")).mapInArrow(fill, schema)
+
+
 def document_batches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Training batches of all documents."""
     return pack_by_length(spark.read.parquet(f"{input_dir}/documents.parquet"), token_count(F.col("text")))

@@ -246,4 +246,4 @@ def keep_one_of_each(docs: DataFrame, rule: Similarity = Similarity(), doc_id: s
     """
     found = link_documents(docs, rule, doc_id, text)
     dropped = found.where("component_id < doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[doc_id] == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs[doc_id] == dropped["_dropped"], "left_anti")
