@@ -7,6 +7,7 @@ written. Everything else returns a lazily planned DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -476,12 +477,12 @@ def _stream_paths(spark: SparkSession, name: str, input_dir: str) -> tuple[str,
     return f"{root}/{key}", f"{root}/_progress/{key}"
 
 
-def _run_stream(spark, name, input_dir, start, columns, **kw) -> DataFrame:
+def _run_stream(spark, name, input_dir, start, columns, read=lambda spark, path: spark.read.parquet(path), **kw) -> DataFrame:
     from searchlens.streaming.jobs import run_to_end
 
     out, ck = _stream_paths(spark, name, input_dir)
     run_to_end(start(spark, input_dir, output_path=out, checkpoint_path=ck, **kw))
-    return spark.read.parquet(out).select(*columns)
+    return read(spark, out).select(*columns)
 
 
 def search_base_stream_job(spark, input_dir):
@@ -499,10 +500,10 @@ def attributed_orders_stream_job(spark, input_dir):
 
 
 def term_volume_stream_job(spark, input_dir):
-    from searchlens.streaming.jobs import start_term_volume_stream
+    from searchlens.streaming.jobs import start_term_volume_stream, term_volume_so_far
 
     return _run_stream(spark, "term_volume_stream", input_dir, start_term_volume_stream,
-                       ["search_term", "search_sessions"])
+                       ["search_term", "search_sessions"], read=term_volume_so_far)
 
 
 def hourly_search_volume_stream_job(spark, input_dir):

@@ -6,7 +6,7 @@ row land exactly once across restarts. The streams of daily tables keep what
 arrived as files by day, and each trigger rebuilds and replaces only the days
 it has rows for. Replaying a trigger after a restart rewrites its own files,
 so nothing counts twice. The term volume, whose groups span all days, keeps
-its distinct ids in Spark's state store and replaces its table whole.
+its distinct ids in Spark's state store and writes what each trigger adds.
 Late rows always count, and no window is closed early.
 
 Every ``start_*`` function returns the running query; ``run_to_end`` drives
@@ -36,18 +36,6 @@ def _write_append(df: DataFrame, output_path: str, checkpoint_path: str, availab
     return writer.start()
 
 
-def _write_folded(state: DataFrame, fold, output_path: str, checkpoint_path: str,
-                  available_now: bool) -> StreamingQuery:
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        fold(batch).write.mode("overwrite").parquet(output_path)
-
-    writer = (state.writeStream.outputMode("complete").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint_path))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def _write_days(rows: DataFrame, day: Column, build: Callable[[DataFrame], DataFrame], built_day: Column,
                 output_path: str, checkpoint_path: str, available_now: bool, rebuild_all_first: bool = False) -> StreamingQuery:
     """Keep the rows of a stream by ``day`` and replace, per trigger, what ``build`` makes of the days that changed.
@@ -61,7 +49,8 @@ def _write_days(rows: DataFrame, day: Column, build: Callable[[DataFrame], DataF
     def sink(batch: DataFrame, epoch: int) -> None:
         nonlocal all_days
         arrived = batch.withColumns({"_batch": F.lit(epoch), "_day": day})
-        replace_partitions(arrived, received, ("_batch", "_day"))
+        # Written where the rows are, since a day's arrivals may be too many for one task.
+        arrived.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch", "_day").parquet(received)
         kept = batch.sparkSession.read.schema(arrived.schema).parquet(received)
         if not all_days:
             # One value per day, from the folder names.
@@ -108,14 +97,24 @@ def start_attributed_orders_stream(spark: SparkSession, input_root: str, output_
 def start_term_volume_stream(spark: SparkSession, input_root: str, output_path: str, checkpoint_path: str,
                              cfg: SearchConfig = DEFAULT, available_now: bool = True,
                              max_files: int | None = None) -> StreamingQuery:
-    """Exact distinct search ids per term; state holds one entry per (term, id)."""
-    state = _base_stream(spark, input_root, cfg, max_files).groupBy("search_term", "search_id").agg(
-        F.count("*").alias("_rows"))
+    """Exact distinct search ids per term; ``term_volume_so_far`` reads the result.
+
+    State holds one entry per (term, id), so each counts in the trigger that first sees it. A trigger writes only the
+    terms that it has new ids for, in a folder of its own, which a repeated trigger replaces.
+    """
+    new = _base_stream(spark, input_root, cfg, max_files).select("search_term", "search_id").dropDuplicates(["search_term", "search_id"])
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        batch.groupBy("search_term").agg(F.count("search_id").alias("search_sessions")).write.mode("overwrite").parquet(f"{output_path}/_batch={epoch}")
+
+    writer = new.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_path)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    def fold(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("search_term").agg(F.count("search_id").alias("search_sessions"))
 
-    return _write_folded(state, fold, output_path, checkpoint_path, available_now)
+def term_volume_so_far(spark: SparkSession, output_path: str) -> DataFrame:
+    """Search sessions per term of all triggers that ``start_term_volume_stream`` has finished."""
+    added = spark.read.schema("search_term string, search_sessions bigint, _batch bigint").parquet(output_path)
+    return added.groupBy("search_term").agg(F.sum("search_sessions").alias("search_sessions"))
 
 
 def start_hourly_search_volume_stream(spark: SparkSession, input_root: str, output_path: str, checkpoint_path: str,

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import search, table
 from oracle import diff_rows
 from searchlens import jobs
 from searchlens.plans import reference_sql as ref
@@ -37,7 +38,7 @@ def _split_inputs(spark, source: str) -> tuple[str, callable]:
 CASES = [
     ("search_base", streams.start_search_base_stream, ref.SEARCH_BASE_STREAM_SQL, {}),
     ("attributed_orders", streams.start_attributed_orders_stream, ref.ATTRIBUTED_ORDERS_STREAM_SQL, {}),
-    ("term_volume", streams.start_term_volume_stream, ref.TERM_VOLUME_STREAM_SQL, {}),
+    ("term_volume", streams.start_term_volume_stream, ref.TERM_VOLUME_STREAM_SQL, {"read": streams.term_volume_so_far}),
     ("hourly_search_volume", streams.start_hourly_search_volume_stream, ref.HOURLY_SEARCH_VOLUME_STREAM_SQL, {}),
     ("usage_rate", streams.start_usage_rate_stream, "SELECT * FROM usage_live", {}),
     ("term_dashboard", streams.start_term_dashboard_stream, "SELECT * FROM dashboard_live", {"buckets": True}),
@@ -61,7 +62,7 @@ def test_stream_restarted_midway_equals_batch(spark, data_root, name, start, sql
     streams.run_to_end(start(spark, root, output_path=out, checkpoint_path=ck, **kw))
     # A third run with nothing new must change nothing.
     streams.run_to_end(start(spark, root, output_path=out, checkpoint_path=ck, **kw))
-    result = spark.read.parquet(out)
+    result = extra["read"](spark, out) if "read" in extra else spark.read.parquet(out)
     assert diff_rows(result.select(*_columns_of(sql, source)), sql, source) is None
 
 
@@ -78,6 +79,18 @@ def test_stream_job_rerun_resumes_to_same_table(spark, data_root):
     assert first and first == again
 
 
+def test_trigger_writes_only_terms_with_new_searches(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table(spark, "districts", []).write.parquet(f"{root}/districts.parquet")
+    for n, terms in enumerate((["pizza", "sushi", None], ["pizza", "tacos"], ["tacos", "pizza"])):
+        rows = [search(search_term=t, session_id=f"s{min(n, 1)}") for t in terms]
+        table(spark, "search_events", rows).write.mode("append").parquet(f"{root}/search_events.parquet")
+        streams.run_to_end(streams.start_term_volume_stream(spark, root, f"{root}/out", f"{root}/ck"))
+    added = [{tuple(r) for r in spark.read.parquet(f"{root}/out/_batch={n}").collect()} for n in range(3)]
+    assert added == [{("pizza", 1), ("sushi", 1), (None, 0)}, {("pizza", 1), ("tacos", 1)}, set()]
+    assert {tuple(r) for r in streams.term_volume_so_far(spark, f"{root}/out").collect()} == {("pizza", 2), ("sushi", 1), ("tacos", 1), (None, 0)}
+
+
 def test_trigger_replaces_only_the_days_it_has_rows_for(spark):
     day = F.to_date("window_start")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
