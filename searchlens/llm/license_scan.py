@@ -249,7 +249,7 @@ def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Licence notices of every document, with the families found."""
     docs = spark.read.parquet(f"{input_dir}/documents.parquet")
     # A bounded sample, the same in each run, shows what ordinary lines look like.
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(BACKGROUND_DOCS)
-    lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).where(~F.lower("line").rlike("licen[cs]e|cc by|creative commons"))
+    sample = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(BACKGROUND_DOCS)
+    lines = docs.join(F.broadcast(sample), "doc_id", "left_semi").select(F.explode(F.split("text", "\n")).alias("line")).where(~F.lower("line").rlike("licen[cs]e|cc by|creative commons"))
     background = sorted(row["line"] for row in lines.collect())
     return scan_licenses(docs, train_model(background)).withColumn("families", F.array_join(F.array_sort(F.array_distinct("licenses.family")), ","))
