@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from searchlens.config import BUCKET_TABLE, DASHBOARD_TABLE, DEFAULT, USAGE_TABLE, SearchConfig
 from searchlens.plans import (
-    approx, attribution, audiences, audits, catalog, dashboard, devices, funnels, intents, journeys, orders, refresh, rollover,
-    search_base as sb, spelling, terms, usage, usage_analytics, volume,
+    approx, attribution, audiences, audits, catalog, dashboard, devices, forecast, funnels, intake, intents, journeys, local_usage, orders,
+    reconciliation, refresh, rollover, search_base as sb, search_box, spelling, terms, usage, usage_analytics, volume,
 )
 from searchlens.plans.refresh import USAGE_PARTITIONING
 from searchlens.session import target_root
@@ -169,6 +169,30 @@ def active_devices_cube_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return devices.active_devices_cube(i.visitors, _base(i), _orders(i))
 
 
+def search_log_intake_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the log from October 2023 to January 2024 into a clean table by day."""
+    return intake.search_log_intake(_inputs(spark, input_dir).search_events, target_root(spark), date(2023, 10, 5), date(2024, 2, 1))
+
+
+def usage_rate_local_day_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = _inputs(spark, input_dir)
+    return local_usage.usage_rate_local_day(i.visitors, i.search_events, i.districts, i.attributions, i.vertical_stores,
+                                            i.usage_archive, i.submarket_time_zones)
+
+
+def dashboard_reconciliation_daily_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = _inputs(spark, input_dir)
+    base = _base(i)
+    return reconciliation.dashboard_reconciliation_daily(
+        base, i.visitors, usage.usage_live(i.visitors, base, _orders(i)), i.usage_archive,
+        dashboard.dashboard_live(base, volume.volume_buckets(base), i.term_intents), i.dashboard_archive)
+
+
+def search_demand_forecast_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Search sessions expected in the first half of February 2024."""
+    return forecast.search_demand_forecast(_base(_inputs(spark, input_dir)), DEFAULT.cutover, date(2024, 1, 31))
+
+
 # What searches lead to ----------------------------------------------------------------------
 
 def term_search_to_order_funnel_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -186,6 +210,11 @@ def term_top_stores_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return journeys.term_top_stores(_base(i), i.attributions)
 
 
+def search_assisted_orders_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = _inputs(spark, input_dir)
+    return journeys.search_assisted_orders(_base(i), i.attributions, i.deliveries)
+
+
 # Funnels ------------------------------------------------------------------------------------
 
 def term_funnel_daily_job(spark, input_dir):
@@ -244,6 +273,14 @@ def spelling_corrections_job(spark, input_dir):
     return spelling.spelling_corrections(_base(_inputs(spark, input_dir)))
 
 
+def search_suggestions_job(spark, input_dir):
+    return search_box.search_suggestions(_base(_inputs(spark, input_dir)))
+
+
+def zero_result_rescues_job(spark, input_dir):
+    return search_box.zero_result_rescues(_base(_inputs(spark, input_dir)))
+
+
 def term_audience_overlap_approx_job(spark, input_dir):
     return audiences.term_audience_overlap(_base(_inputs(spark, input_dir)))
 

@@ -26,11 +26,16 @@ def credited_checkouts(attributions: DataFrame, cfg: SearchConfig = DEFAULT) ->
 
     Keeps the raw ``store_id`` and ``conversion_event_time`` for later joins.
     """
+    return completed_checkouts(attributions.where(is_search_checkout(cfg)), cfg)
+
+
+def completed_checkouts(attributions: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
+    """Completed checkouts of all product features, with the columns of ``credited_checkouts``."""
     event_date = local_day(F.col("conversion_event_time"), cfg.local_zone)
     # No zone is a day away from UTC; this bound on the stored column reaches the Parquet scan.
     earliest = F.date_sub(F.lit(cfg.cutover), 1).cast("timestamp_ntz")
-    credited = attributions.where(is_search_checkout(cfg) & (F.col("conversion_event_time") >= earliest))
-    return (credited
+    completed = attributions.where((F.col("conversion_event_label") == F.lit(cfg.conversion_label)) & (F.col("conversion_event_time") >= earliest))
+    return (completed
             .select(
                 event_date.alias("event_date"),
                 "conversion_event_time",

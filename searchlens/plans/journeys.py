@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from searchlens.config import DEFAULT, SearchConfig
 from searchlens.functions.columns import cents_to_amount, event_day, is_flag_set, safe_ratio
+from searchlens.operators.joins import left_join_spread
 from searchlens.operators.ranking import top_n_per_group
-from searchlens.plans.attribution import credited_checkouts
+from searchlens.plans.attribution import completed_checkouts, credited_checkouts
 from searchlens.session import checkpoint_root
 
 ORDER_WINDOW_SECONDS = 30 * 60
+ASSIST_SECONDS = 24 * 60 * 60
 TOP_STORES = 10
 SESSION = ["session_id", "device_id"]
 
@@ -63,6 +65,13 @@ def session_orders(attributions: DataFrame, cfg: SearchConfig = DEFAULT) -> Data
         F.col("conversion_event_session_id").alias("session_id"), "device_id", "order_uuid", "store_id")
 
 
+def order_values(deliveries: DataFrame) -> DataFrame:
+    """``order_uuid, cents``: the value of each order's deliveries, each added once."""
+    # A delivery id is listed once, so rows that differ are different deliveries.
+    return deliveries.where(F.col("order_cart_uuid").isNotNull()).select("delivery_id", "order_cart_uuid", "gov").distinct().groupBy(
+        F.col("order_cart_uuid").alias("order_uuid")).agg(F.sum(F.col("gov").cast("decimal(20,0)")).alias("cents"))
+
+
 def session_journeys(base: DataFrame, attributions: DataFrame, deliveries: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
     """One row per session: its time, first and last term, searches and clicks, and the credited orders with their value.
 
@@ -83,10 +92,8 @@ def session_journeys(base: DataFrame, attributions: DataFrame, deliveries: DataF
         F.min("first")["search_term"].alias("first_term"),
         F.min_by("last_term", F.when(F.col("last_at").isNotNull(), F.struct(-_microseconds(F.col("last_at")), "last_term"))).alias("last_term"),
         F.count_if(found & F.col("clicked")).alias("clicked_searches"))
-    # A delivery id is listed once, so each delivery of an order adds its value once.
-    values = deliveries.where(F.col("order_cart_uuid").isNotNull()).select("delivery_id", "order_cart_uuid", "gov").distinct().groupBy(
-        F.col("order_cart_uuid").alias("order_uuid")).agg(F.sum(F.col("gov").cast("decimal(20,0)")).alias("cents"))
-    orders = session_orders(attributions, cfg).select(*SESSION, "order_uuid").distinct().join(values, "order_uuid", "left").groupBy(*SESSION).agg(
+    orders = session_orders(attributions, cfg).select(*SESSION, "order_uuid").distinct().join(
+        order_values(deliveries), "order_uuid", "left").groupBy(*SESSION).agg(
         F.count("*").alias("orders"), F.sum("cents").alias("cents"))
     gmv = cents_to_amount(F.coalesce("cents", F.lit(0)), 38)
     return sessions.join(orders, SESSION, "left").select(
@@ -115,3 +122,41 @@ def term_top_stores(base: DataFrame, attributions: DataFrame, cfg: SearchConfig
     share = F.col("orders") / F.col("term_orders")
     return both.select("search_term", "store_id", "store_rank", "orders", share.alias("share"),
                        (share / (F.col("store_orders") / F.col("all_orders"))).alias("lift"))
+
+
+def preceded_by_search(checkouts: DataFrame, searches: DataFrame, seconds: int = ASSIST_SECONDS) -> DataFrame:
+    """``checkouts`` with ``assisted``: whether their device searched up to ``seconds`` before, ends included.
+
+    As in ``followed_by_order``, a search in reach lies in the checkout's own
+    slot of time or in the one before, so each checkout meets one row.
+    """
+    window = seconds * 1_000_000
+
+    def slot_key(slot: Column) -> Column:
+        return F.concat(slot.cast("string"), F.lit(" "), F.col("device_id"))
+
+    slots = searches.where(F.col("device_id").isNotNull()).select(
+        "device_id", _microseconds(F.col("search_event_start_timestamp")).alias("_time")).groupBy(
+        "device_id", F.floor(F.col("_time") / window).alias("_slot")).agg(F.min("_time").alias("first"), F.max("_time").alias("last"))
+    seen = F.array(F.struct(F.col("_slot").alias("slot"), F.col("first").alias("first_here"), F.lit(None).cast("long").alias("last_before")),
+                   F.struct((F.col("_slot") + 1).alias("slot"), F.lit(None).cast("long").alias("first_here"), F.col("last").alias("last_before")))
+    reach = slots.select("device_id", F.explode(seen).alias("s")).groupBy(slot_key(F.col("s.slot")).alias("_reach")).agg(
+        F.min("s.first_here").alias("_first_here"), F.max("s.last_before").alias("_last_before"))
+    timed = checkouts.withColumn("_time", _microseconds(F.col("conversion_event_time")))
+    joined = left_join_spread(timed, reach, slot_key(F.floor(F.col("_time") / window)), "_reach", ["order_uuid"])
+    assisted = (F.col("_first_here") <= F.col("_time")) | (F.col("_last_before") >= F.col("_time") - window)
+    return joined.select(*checkouts.columns, F.coalesce(assisted, F.lit(False)).alias("assisted"))
+
+
+def search_assisted_orders(base: DataFrame, attributions: DataFrame, deliveries: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
+    """Orders and their value per product feature, and the part that followed a search of the device within a day."""
+    checkouts = completed_checkouts(attributions, cfg).where(F.col("order_uuid").isNotNull()).select(
+        "product_feature", "order_uuid", "device_id", "conversion_event_time").distinct()
+    orders = preceded_by_search(checkouts, base).groupBy("product_feature", "order_uuid").agg(F.max("assisted").alias("assisted"))
+
+    def amount(cents: Column) -> Column:
+        return cents_to_amount(F.coalesce(F.sum(cents), F.lit(0)), 38)
+
+    return orders.join(order_values(deliveries), "order_uuid", "left").groupBy("product_feature").agg(
+        F.count("*").alias("orders"), F.count_if("assisted").alias("assisted_orders"),
+        amount(F.col("cents")).alias("gmv"), amount(F.when(F.col("assisted"), F.col("cents"))).alias("assisted_gmv"))

@@ -10,7 +10,7 @@ without the product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.config import DEFAULT, SearchConfig
@@ -41,8 +41,8 @@ def visitor_days(visitors: DataFrame, cfg: SearchConfig = DEFAULT, distinct: boo
     return days.distinct() if distinct else days
 
 
-def search_rows(base: DataFrame) -> DataFrame:
-    """Search base columns the funnel reads, keyed by device and search day."""
+def search_rows(base: DataFrame, *more: Column) -> DataFrame:
+    """Search base columns the funnel reads, keyed by device and search day, and ``more``."""
     return base.select(
         "device_id",
         event_day(F.col("search_event_start_timestamp")).alias("dte"),
@@ -50,25 +50,31 @@ def search_rows(base: DataFrame) -> DataFrame:
         "is_search_clicked", "is_search_converted",
         "first_clicked_position", "first_converted_position",
         ((F.col("search_type") == F.lit(STORE_SEARCH)) & is_zero_result(F.col("num_store_results"))).alias("_store_null"),
+        *more,
     )
 
 
-def activity_rows(base: DataFrame, orders: DataFrame) -> DataFrame:
-    """Searches and credited checkouts stacked into one table keyed by device and day."""
-    searches = search_rows(base).where(F.col("device_id").isNotNull()).withColumn("_search", F.lit(True))
+def activity_rows(base: DataFrame, orders: DataFrame, timed: bool = False) -> DataFrame:
+    """Searches and credited checkouts stacked into one table keyed by device and day; ``timed`` adds their time as ``_at``."""
+    searches = search_rows(base, *[F.col("search_event_start_timestamp").alias("_at")] * timed).where(
+        F.col("device_id").isNotNull()).withColumn("_search", F.lit(True))
     checkouts = orders.where(F.col("device_id").isNotNull()).select(
         "device_id", F.col("event_date").alias("dte"),
         composite_key(F.col("conversion_event_session_id"), F.col("device_id"),
                       F.col("new_vertical_store_id")).alias("_nv"),
-        F.lit(True).alias("_order"))
+        F.lit(True).alias("_order"), *[F.col("conversion_event_time").alias("_at")] * timed)
     return searches.unionByName(checkouts, allowMissingColumns=True)
 
 
 def usage_from_activity(vd: DataFrame, activity: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
     """Usage measures of visitor days (``visitor_days``) and their activity (``activity_rows``)."""
-    day_key = composite_key(F.col("device_id"), F.col("dte"))
     # Inner join: adaptive execution can split a hot device-day on either side.
-    matched = activity.join(vd, ["device_id", "dte"], "inner")
+    return usage_from_matches(vd, activity.join(vd, ["device_id", "dte"], "inner"), cfg)
+
+
+def usage_from_matches(vd: DataFrame, matched: DataFrame, cfg: SearchConfig = DEFAULT) -> DataFrame:
+    """Usage measures of visitor days and the activity rows ``matched`` with them."""
+    day_key = composite_key(F.col("device_id"), F.col("dte"))
     clicked = is_flag_set(F.col("is_search_clicked"))
     converted = is_flag_set(F.col("is_search_converted"))
     search = F.coalesce(F.col("_search"), F.lit(False))

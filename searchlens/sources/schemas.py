@@ -29,6 +29,8 @@ SEARCH_EVENTS = _struct(
 
 DISTRICTS = _struct(("district_id", I), ("district_name", S), ("submarket_name", S))
 
+SUBMARKET_TIME_ZONES = _struct(("submarket_name", S), ("time_zone", S))
+
 VISITORS = _struct(
     ("event_date", DT), ("device_id", S), ("platform", S), ("district_name", S),
     ("submarket_name", S), ("region_name", S),
@@ -86,6 +88,7 @@ DASHBOARD_ARCHIVE = T.StructType([f for f in TERM_DASHBOARD.fields if f.name !=
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "search_events": SEARCH_EVENTS,
     "districts": DISTRICTS,
+    "submarket_time_zones": SUBMARKET_TIME_ZONES,
     "visitors": VISITORS,
     "attributions": ATTRIBUTIONS,
     "deliveries": DELIVERIES,

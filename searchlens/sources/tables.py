@@ -42,6 +42,10 @@ class Inputs:
     def districts(self) -> DataFrame:
         return self.table("districts")
 
+    @property
+    def submarket_time_zones(self) -> DataFrame:
+        return self.table("submarket_time_zones")
+
     @property
     def visitors(self) -> DataFrame:
         return self.table("visitors")

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
 from functools import cached_property
-from zoneinfo import ZoneInfo
+from zoneinfo import ZoneInfo, available_timezones
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -49,6 +49,8 @@ def same_rows(df: DataFrame, expected: list[tuple]) -> None:
 class Recount:
     """Rows derived from the input tables; ``folder`` may be left out if all tables are given."""
 
+    since = CUTOVER
+
     def __init__(self, folder: str | None = None, **tables: list[dict]):
         self.folder, self.tables = folder, tables
 
@@ -60,7 +62,7 @@ class Recount:
     @cached_property
     def kept(self) -> list[dict]:
         """Raw searches that pass the filters."""
-        return [r for r in self.rows("search_events") if r["search_event_start_timestamp"].date() >= CUTOVER and r["experience"] == "main"
+        return [r for r in self.rows("search_events") if r["search_event_start_timestamp"].date() >= self.since and r["experience"] == "main"
                 and r["search_type"] is not None and not DROPPED_TYPES.search(r["search_type"])]
 
     @cached_property
@@ -84,11 +86,16 @@ class Recount:
 
     @cached_property
     def checkouts(self) -> list[dict]:
-        """Credited checkouts with local day and order id."""
+        """Completed checkouts credited to search."""
+        return [r for r in self.completed if r["product_feature"] in SEARCH_FEATURES]
+
+    @cached_property
+    def completed(self) -> list[dict]:
+        """Completed checkouts with local day and order id."""
         kept = []
         for r in self.rows("attributions"):
             local = r["conversion_event_time"].replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo("America/Los_Angeles")).date()
-            if r["conversion_event_label"] != "checkout_success" or r["product_feature"] not in SEARCH_FEATURES or local < CUTOVER:
+            if r["conversion_event_label"] != "checkout_success" or local < self.since:
                 continue
             try:
                 payload = json.loads(r["conversion_event_properties"] or "")
@@ -110,17 +117,42 @@ class Recount:
             checkouts[r["device_id"], r["event_date"]].append(r)
         return searches, checkouts
 
-    def usage(self) -> list[tuple]:
-        """Live rows of the usage funnel."""
-        searches, checkouts = self.device_days()
+    def visits(self) -> dict:
+        """Visiting devices per group of the usage funnel."""
         groups = defaultdict(set)
         for v in self.rows("visitors"):
             if v["event_date"] >= CUTOVER:
                 groups[v["event_date"], *(v[c] for c in GEOGRAPHY)].add(v["device_id"])
+        return groups
+
+    def usage(self) -> list[tuple]:
+        """Live rows of the usage funnel."""
+        searches, checkouts = self.device_days()
+        return self.funnel(lambda device, day, market: (searches.get((device, day), ()), checkouts.get((device, day), ())))
+
+    def local_usage(self) -> list[tuple]:
+        """Live rows of the usage funnel on the visitors' local days."""
+        every = Recount(self.folder, **self.tables)
+        every.since = dt.date.min
+        zones = {z["submarket_name"]: z["time_zone"] for z in self.rows("submarket_time_zones") if z["time_zone"] in available_timezones()}
+        searches, checkouts = defaultdict(list), defaultdict(list)
+        for r in every.base:
+            searches[r["device_id"]].append((r["search_event_start_timestamp"], r))
+        for r in every.checkouts:
+            checkouts[r["device_id"]].append((r["conversion_event_time"], r))
+
+        def active(device: str, day: dt.date, market: str | None) -> tuple[list, list]:
+            zone = ZoneInfo(zones.get(market, "America/Los_Angeles"))
+            return tuple([r for at, r in rows[device] if at.replace(tzinfo=dt.timezone.utc).astimezone(zone).date() == day] for rows in (searches, checkouts))
+
+        return self.funnel(active)
+
+    def funnel(self, active) -> list[tuple]:
+        """Usage measures; ``active`` gives the searches and checkouts of a device, day and submarket."""
         out = []
-        for (day, *names), devices in groups.items():
-            found = [r for d in devices for r in searches.get((d, day), ())]
-            orders = [r for d in devices for r in checkouts.get((d, day), ())]
+        for (day, *names), devices in self.visits().items():
+            both = [active(d, day, names[2]) for d in devices]
+            found, orders = ([r for rows in both for r in rows[side]] for side in (0, 1))
             clicked, converted = ([r for r in found if r[f"is_search_{c}"] == 1] for c in ("clicked", "converted"))
             out.append((
                 day, *names, len(devices), distinct(r["device_id"] for r in found), distinct(r["search_id"] for r in found),
@@ -256,6 +288,83 @@ class Recount:
                 out.append((term, own, empty, min(near)[1], -min(near)[0]))
         return out
 
+    def suggestions(self) -> list[tuple]:
+        """The ten most searched terms per prefix."""
+        terms = {term: n for term, n in self.sessions.items() if term and n}
+        by_prefix = defaultdict(list)
+        for term, n in terms.items():
+            for length in range(1, min(len(term), 20) + 1):
+                by_prefix[term[:length]].append((-n, term))
+        return [(prefix, i + 1, term, -n) for prefix, found in by_prefix.items() for i, (n, term) in enumerate(sorted(found)[:10])]
+
+    def rescues(self) -> list[tuple]:
+        """The next clicked term after searches without results."""
+        sessions = defaultdict(list)
+        for r in self.base:
+            if r["search_id"] is not None:
+                sessions[r["session_id"], r["device_id"]].append(r)
+        ids, rescued = defaultdict(set), defaultdict(lambda: defaultdict(set))
+        for rows in sessions.values():
+            for r in filter(is_zero, rows):
+                ids[r["search_term"]].add(r["search_id"])
+                later = [(o["search_event_start_timestamp"], o["search_term"]) for o in rows if o["is_search_clicked"] == 1
+                         and o["search_term"] != r["search_term"] and o["search_event_start_timestamp"] > r["search_event_start_timestamp"]]
+                if later:
+                    rescued[r["search_term"]][min(later)[1]].add(r["search_id"])
+        out = []
+        for term, failed in ids.items():
+            n, best = min(((-len(found), other) for other, found in rescued[term].items()), default=(0, None))
+            out.append((term, len(failed), len(set().union(*rescued[term].values())), best, -n))
+        return out
+
+    def assisted_orders(self) -> list[tuple]:
+        """Orders per product feature that followed a search within a day."""
+        searches = defaultdict(list)
+        for r in self.base:
+            searches[r["device_id"]].append(r["search_event_start_timestamp"])
+        orders = defaultdict(lambda: defaultdict(bool))
+        for c in self.completed:
+            if c["order_uuid"] is not None:
+                at = c["conversion_event_time"]
+                near = c["device_id"] is not None and any(at - dt.timedelta(days=1) <= s <= at for s in searches[c["device_id"]])
+                orders[c["product_feature"]][c["order_uuid"]] |= near
+        parts = defaultdict(dict)
+        for d in self.rows("deliveries"):
+            parts[d["order_cart_uuid"]][d["delivery_id"]] = d["gov"] or 0
+
+        def value(found) -> Decimal:
+            return Decimal(sum(sum(parts[o].values()) for o in found)) / 100
+
+        return [(feature, len(found), sum(found.values()), value(found), value([o for o in found if found[o]])) for feature, found in orders.items()]
+
+    def reconciliation(self) -> list[tuple]:
+        """Search sessions per day as the usage table and the dashboard count them."""
+        searches, _ = self.device_days()
+        ids, visited, in_usage, in_dashboard = (defaultdict(set), defaultdict(set), Counter(), Counter())
+        for r in self.base:
+            if r["search_id"] is not None:
+                ids[r["search_event_start_timestamp"].date()].add(r["search_id"])
+        for (day, *_), devices in self.visits().items():
+            found = {r["search_id"] for d in devices for r in searches.get((d, day), ())} - {None}
+            visited[day] |= found
+            in_usage.update((day, i) for i in found)
+        for row in self.dashboard():
+            in_dashboard[row[0]] += row[19]
+        archived = {name: Counter() for name in ("usage_archive", "dashboard_archive")}
+        for name, counts in archived.items():
+            for r in self.rows(name):
+                if r["dte"] >= CUTOVER:
+                    counts[r["dte"]] += r["search_sessions"] or 0
+        repeated = Counter()
+        for (day, _), n in in_usage.items():
+            repeated[day] += n - 1
+        out = []
+        for day in {*ids, *(d for d, *_ in self.visits()), *archived["usage_archive"], *archived["dashboard_archive"]}:
+            old, old_dashboard = archived["usage_archive"][day], archived["dashboard_archive"][day]
+            out.append((day, len(ids[day]), len(visited[day]) + repeated[day] + old, len(ids[day] - visited[day]), repeated[day], old,
+                        in_dashboard[day] + old_dashboard, in_dashboard[day] - len(ids[day]), old_dashboard))
+        return out
+
 
 def one_edit(a: str, b: str) -> bool:
     """Whether inserting, removing or replacing a character, or swapping two neighbours, turns ``a`` into ``b``."""
