@@ -203,12 +203,11 @@ def _verified(texts: DataFrame, sets: DataFrame, candidates: DataFrame, rule: Si
     """Links among the sets that ``candidates`` bring together: enough of them to join all that are connected."""
     ends = candidates.select(F.col("src").alias("node")).union(candidates.select("dst"))
     family = connected_components(ends, candidates)
-    # Families are cut into blocks, and every two blocks of a family meet once.
-    order = Window.partitionBy("component").orderBy("node")
+    # Families are dealt to blocks by hash, so no task orders a whole family, and every two blocks of a family meet once.
+    members = family.join(sets, "node")
     weight = F.greatest("size", F.lit(LEAST_SIZE))
-    members = family.join(sets, "node").withColumn("block", F.floor((F.sum(weight).over(order) - weight) / BLOCK_SHINGLES))
-    blocks = members.groupBy("component").agg(F.max("block").alias("last"))
-    members = members.join(blocks, "component").checkpoint()
+    blocks = members.groupBy("component").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks"))
+    members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).checkpoint()
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(rule.words)
@@ -220,7 +219,7 @@ def _verified(texts: DataFrame, sets: DataFrame, candidates: DataFrame, rule: Si
     wanted = members.select(F.col("doc_id").alias("wanted"))
     shingles = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
                 .mapInArrow(read_sets, "node bigint, shingles array<bigint>"))
-    meeting = members.select("component", "node", "block", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other")).select(
+    meeting = members.select("component", "node", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         "component", "node", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
 
     def verify(table: pa.Table) -> pa.Table:
