@@ -141,6 +141,22 @@ def test_case_variants_of_intent_rows_split_a_search(spark):
     assert all(r.search_sessions == 1 for r in out)
 
 
+def test_intent_rows_with_equal_labels_do_not_split_a_search(spark):
+    intents = [{"search_term": "Pizza", "item_score": 0.9}, {"search_term": "pizza", "item_score": 0.8}]
+    out = _dashboard(spark, [search(search_term="pizza"), search(search_term=None)], intents)
+    assert {(r.search_term, r.item_store_intention, r.search_sessions) for r in out} == {("pizza", "item", 1), (None, "store", 0)}
+    assert len(out) == 2
+
+
+def test_searches_of_one_term_are_never_sorted_in_one_task(spark):
+    base = _base(spark, [search()])
+    buckets = volume.volume_buckets(base)
+    live = dashboard.dashboard_live(base, buckets, table(spark, "term_intents", []))
+    for df in (live, dashboard.join_volume_bucket(base, buckets)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin [_join_key" in plan and "SortMergeJoin [_join_key" not in plan
+
+
 def test_position_sums_add_distinct_positions(spark):
     rows = [search(session_id="1", is_search_clicked=1, first_clicked_card_vertical_position=1),
             search(session_id="2", is_search_clicked=1, first_clicked_card_vertical_position=1),
