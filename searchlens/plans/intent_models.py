@@ -21,6 +21,7 @@ from searchlens.functions.columns import normalize_term
 from searchlens.functions.intent import VERTICAL_FLAGS
 
 FEATURE_BITS = 18
+TEXTS_PER_TASK = 20_000
 VERTICAL_SCORES = tuple(score for score, _ in VERTICAL_FLAGS)
 
 
@@ -101,7 +102,13 @@ def vertical_targets(intents: DataFrame) -> DataFrame:
 
 
 def train_vertical_models(targets: DataFrame, reg: float = 0.01) -> tuple[PipelineModel, dict]:
-    """A shared featurizer and one ridge regression per vertical score."""
+    """A shared featurizer and one ridge regression per vertical score.
+
+    Each regression passes over the texts up to a hundred times, and every task
+    of a pass returns a sum as long as the feature vector. So the texts are held
+    in as many partitions as their number asks for, not one per shuffle partition.
+    """
+    targets = targets.repartition(1 + targets.count() // TEXTS_PER_TASK, "text")
     featurizer = Pipeline(stages=_featurizer()).fit(with_tokens(targets))
     feats = featurizer.transform(with_tokens(targets)).cache()
     models = {}

@@ -32,6 +32,20 @@ def test_vertical_model_beats_majority_on_withheld_fifth(spark, sf001):
     assert sum(gains) / len(gains) > 0
 
 
+def test_few_texts_are_trained_on_in_one_partition(spark, monkeypatch):
+    partitions = []
+
+    class Regression(M.LinearRegression):
+        def fit(self, dataset):
+            partitions.append(dataset.rdd.getNumPartitions())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(M, "LinearRegression", Regression)
+    rows = [(f"term {i}", *[i / 40] * len(M.VERTICAL_SCORES)) for i in range(40)]
+    M.train_vertical_models(spark.createDataFrame(rows, ["text", *M.VERTICAL_SCORES]).repartition(8).cache())
+    assert partitions == [1] * len(M.VERTICAL_SCORES)
+
+
 def test_models_score_only_unlisted_terms(spark, sf001):
     out = jobs.item_intent_model_job(spark, sf001)
     rows = out.collect()
