@@ -108,15 +108,16 @@ def train_vertical_models(targets: DataFrame, reg: float = 0.01) -> tuple[Pipeli
     of a pass returns a sum as long as the feature vector. So the texts are held
     in as many partitions as their number asks for, not one per shuffle partition.
     """
-    targets = targets.repartition(1 + targets.count() // TEXTS_PER_TASK, "text")
     featurizer = Pipeline(stages=_featurizer()).fit(with_tokens(targets))
-    feats = featurizer.transform(with_tokens(targets)).cache()
+    texts = featurizer.transform(with_tokens(targets)).cache()
+    feats = texts.repartition(1 + texts.count() // TEXTS_PER_TASK).cache()
     models = {}
     for c in VERTICAL_SCORES:
         lr = LinearRegression(featuresCol="features", labelCol=c, regParam=reg, elasticNetParam=0.0,
                               maxIter=100, predictionCol=f"_pred_{c}")
         models[c] = lr.fit(feats.where(F.col(c).isNotNull()))
     feats.unpersist()
+    texts.unpersist()
     return featurizer, models
 
 
